@@ -57,3 +57,22 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.date_diff(F.to_date(e), F.to_date(s))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def instant_of(wall_clock: Column | str) -> Column:
+    """A ``timestamp_ntz`` wall-clock value as the instant it names in UTC.
+
+    Streaming watermarks and time windows need instants (``timestamp``); reading the wall
+    clock as UTC keeps windows on calendar days whatever the session time zone is.
+    """
+    c = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(_EPOCH_NTZ)), c))
+
+
+def wall_clock_of(instant: Column | str) -> Column:
+    """The inverse of :func:`instant_of`: an instant as a UTC wall-clock ``timestamp_ntz``."""
+    c = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.to_timestamp_ntz(F.lit(_EPOCH_NTZ)))
