@@ -1,19 +1,14 @@
 """SQL restatements of the reports, for checking the Spark jobs against another engine.
 
-Each ``<name>.sql`` file in this folder states, in plain SQL over the landing extracts
-(registered as views under their table names), what the query of the same name returns.
-The SQL is written for DuckDB.
+The statements live in :mod:`layercake.plans.sql.reports_sql`, written for DuckDB over
+the landing extracts registered as views under their table names.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from layercake.plans.sql.reports_sql import ORACLE
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map query name -> SQL text, for every ``.sql`` file in this folder."""
-    out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    """Map query name -> SQL text for every query whose whole output SQL can state."""
+    return dict(ORACLE)
