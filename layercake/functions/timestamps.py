@@ -23,14 +23,15 @@ def parse_purchase_time(c: Column | str) -> Column:
     result never depends on the session time zone.
     """
     text = strip_outer_space(c)
-    part = [F.regexp_extract(text, PURCHASE_TIME_PATTERN, i) for i in range(1, 7)]
+    # Once the layout is checked, every part sits at a fixed position.
+    part = [F.substring(text, start, length) for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     built = F.try_make_timestamp_ntz(
-        part[0].cast("int"),
-        part[1].cast("int"),
-        part[2].cast("int"),
-        part[3].cast("int"),
-        part[4].cast("int"),
-        part[5].cast("decimal(8,6)"),
+        part[0].try_cast("int"),
+        part[1].try_cast("int"),
+        part[2].try_cast("int"),
+        part[3].try_cast("int"),
+        part[4].try_cast("int"),
+        part[5].try_cast("decimal(8,6)"),
     )
     return F.when(text.rlike(PURCHASE_TIME_PATTERN), built)
 

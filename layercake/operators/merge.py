@@ -19,10 +19,9 @@ partitions before others.
 
 from __future__ import annotations
 
-from datetime import date
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.sources.tables import (
@@ -47,10 +46,18 @@ def cardinality_violations(target: DataFrame, source: DataFrame, keys: Sequence[
 
 
 def check_cardinality(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`MergeCardinalityError` if a target row would be matched twice."""
-    bad = cardinality_violations(target, source, keys).limit(5).collect()
+    """Raise :class:`MergeCardinalityError` if a target row would be matched twice.
+
+    The source is checked first on its own: when no key repeats there (the usual case,
+    since sources are deduplicated), the target is not read at all.
+    """
+    keys = list(keys)
+    multi = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+    if multi.isEmpty():
+        return
+    bad = multi.join(target.select(*keys), keys, "left_semi").limit(5).collect()
     if bad:
-        raise MergeCardinalityError(f"several source rows match one target row on {list(keys)}: {bad}")
+        raise MergeCardinalityError(f"several source rows match one target row on {keys}: {bad}")
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,21 +95,31 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
     An empty source is a no-op.
 
     On a partitioned table the affected partitions are the source's dates plus the dates
-    of target rows whose key is in the source (rows that move). Finding them scans only
-    the key and date columns; only the list of dates reaches the driver. The affected
-    partitions are merged and published with dynamic partition overwrite; a partition
-    left without rows by a move is cleared.
+    of target rows whose key is in the source (rows that move). One pass over the
+    target's key and date columns finds them, together with the dates that keep other
+    rows; only one row per date reaches the driver. The affected partitions are then
+    merged and published with dynamic partition overwrite, and a partition left without
+    rows by a move is cleared. The target is read twice in all: the key/date pass and
+    the affected partitions.
     """
     keys = list(table.keys)
     source = source.select(*table.columns)
     if not exists(spark, table):
-        if source.isEmpty():
-            return {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
-        overwrite_table(source, table)
-        n = table_scan(spark, table).count()
-        return {"source_rows": n, "updated": 0, "inserted": n,
-                "partitions": _dates(table_scan(spark, table), table.partition_by)}
+        obs = Observation("created")
+        overwrite_table(source.observe(obs, F.count(F.lit(1)).alias("n")), table)
+        n = int(obs.get["n"])
+        return {"source_rows": n, "updated": 0, "inserted": n, "partitions": []}
+
+    # The source is read several times (checks, affected dates, the merge): keep it for
+    # the length of the merge instead of recomputing it.
+    source = source.persist()
+    try:
+        return _upsert_existing(spark, source, table, keys, check)
+    finally:
+        source.unpersist()
 
+
+def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys: list[str], check: bool) -> dict:
     target = table_scan(spark, table)
     if check:
         check_cardinality(target, source, keys)
@@ -115,31 +132,24 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
         return {**{k: stats[k] for k in ("source_rows", "updated", "inserted")}, "partitions": []}
 
     p = table.partition_by
-    src_keys = source.select(*keys, F.col(p).alias("_src_day"))
-    # One pass over the target's key and date columns: which target dates hold source keys.
-    hits = target.select(*keys, p).join(src_keys.select(*keys).distinct(), keys, "left_semi")
-    hit_days = set(_dates(hits, p))
-    src_days = set(_dates(source, p))
-    affected = sorted(hit_days | src_days)
-    if not affected:
+    src_days = {r[0]: r[1] for r in source.groupBy(p).agg(F.count(F.lit(1))).collect()}
+    if not src_days:
         return {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
+    hit = source.select(*keys).distinct().withColumn("_hit", F.lit(True))
+    per_day = (target.select(*keys, p).join(hit, keys, "left").groupBy(p)
+               .agg(F.count_if(F.col("_hit").isNotNull()).alias("hits"),
+                    F.count_if(F.col("_hit").isNull()).alias("kept"))
+               .where((F.col("hits") > 0) | F.col(p).isin(list(src_days)))
+               .collect())
+    hit_days = {r[p] for r in per_day if r["hits"]}
+    kept_days = {r[p] for r in per_day if r["kept"]}
+    updated = sum(r["hits"] for r in per_day)
+    affected = sorted(hit_days | set(src_days))
 
     scope = target.where(F.col(p).isin(affected))
-    merged = merge_rows(scope, source, keys)
-    kept_days = set(_dates(scope.join(source.select(*keys), keys, "left_anti"), p))
-    counts = source.join(hits.select(*keys).distinct().withColumn("_hit", F.lit(1)), keys, "left").agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_if(F.col("_hit").isNotNull()).alias("updated"),
-    ).first()
-    replace_partitions(merged, table)
+    replace_partitions(merge_rows(scope, source, keys), table)
     emptied = [d for d in affected if d not in src_days and d not in kept_days]
     if emptied:
         clear_partitions(spark, table, emptied)
-    n_src, n_upd = int(counts["source_rows"]), int(counts["updated"])
-    return {"source_rows": n_src, "updated": n_upd, "inserted": n_src - n_upd, "partitions": affected}
-
-
-def _dates(df: DataFrame, col: str | None) -> list[date]:
-    if not col:
-        return []
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+    n_src = sum(src_days.values())
+    return {"source_rows": n_src, "updated": updated, "inserted": n_src - updated, "partitions": affected}

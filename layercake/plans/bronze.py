@@ -7,7 +7,7 @@ and the full loads skip and report zero rows.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ from layercake.sources.tables import (
 )
 
 
+def now() -> datetime:
+    """The current time as an aware UTC value, to share one load time across several writes."""
+    return datetime.now(timezone.utc)
+
+
 def load_time(at: datetime | None = None) -> Column:
     """One load time for a whole run: ``current_timestamp()`` is fixed once per query."""
     return F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()

@@ -26,7 +26,7 @@ from layercake.operators.dedup import drop_null_keys, latest_per_key
 from layercake.plans import bronze
 from layercake.plans.silver import ORDER_REQUIRED, upsert_orders_day
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
-from layercake.sources.tables import overwrite_table, table_scan
+from layercake.sources.tables import overwrite_table
 
 
 def daily_batches(landed: DataFrame) -> DataFrame:
@@ -68,12 +68,13 @@ def replay_days(spark: SparkSession, orders: DataFrame, wh: Warehouse, start: da
 
     Returns the per-day merge counts (see :func:`replay_counts`), computed from bronze.
     """
+    at = at or bronze.now()
     bronze.ingest_orders_range(spark, orders, wh.bronze_orders, start, end, at)
-    landed = table_scan(spark, wh.bronze_orders).where(F.col(PURCHASE_DATE).between(F.lit(start), F.lit(end)))
+    # The rows bronze just received, with the same load time.
+    landed = bronze.orders_of_days(orders, start, end, at)
     batches = daily_batches(landed)
     history.commit_all(batches, PURCHASE_DATE, wh.silver_orders_history)
-    kept = spark.read.parquet(wh.silver_orders_history)
-    overwrite_table(silver_from_history(kept), wh.silver_orders)
+    overwrite_table(silver_from_history(batches.withColumn(history.VERSION, F.col(PURCHASE_DATE))), wh.silver_orders)
     return replay_counts(landed, start, end)
 
 

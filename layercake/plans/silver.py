@@ -79,10 +79,13 @@ def backfill_orders(spark: SparkSession, orders: DataFrame, wh: Warehouse, start
     write). Silver receives one upsert of the range's latest row per order, which equals
     upserting the days one after another in date order.
     """
+    at = at or bronze.now()
     n_bronze = bronze.ingest_orders_range(spark, orders, wh.bronze_orders, start, end, at, replace=replace_bronze)
     if n_bronze == 0:
         return {"bronze_rows": 0, "source_rows": 0, "updated": 0, "inserted": 0}
-    landed = table_scan(spark, wh.bronze_orders).where(F.col(PURCHASE_DATE).between(F.lit(start), F.lit(end)))
+    # The rows bronze just received, recomputed from the extract with the same load time
+    # rather than listed and read back from hundreds of date folders.
+    landed = bronze.orders_of_days(orders, start, end, at)
     merged = upsert_table(spark, latest_orders(landed), wh.silver_orders)
     return {"bronze_rows": n_bronze, **{k: merged[k] for k in ("source_rows", "updated", "inserted")}}
 
@@ -110,6 +113,7 @@ def resumable_backfill(spark: SparkSession, orders: DataFrame, wh: Warehouse, st
     first day not yet recorded. ``after_bronze`` is called between the two steps of each
     chunk (hook for monitoring or for interrupting a run). Returns the chunks run.
     """
+    at = at or bronze.now()
     done_until = _completed_until(spark, wh.backfill_progress, start)
     first = start if done_until is None else max(start, date.fromordinal(done_until.toordinal() + 1))
     ran = []
@@ -120,8 +124,7 @@ def resumable_backfill(spark: SparkSession, orders: DataFrame, wh: Warehouse, st
         if after_bronze is not None:
             after_bronze(day, last)
         if n:
-            landed = table_scan(spark, wh.bronze_orders).where(F.col(PURCHASE_DATE).between(F.lit(day), F.lit(last)))
-            upsert_table(spark, latest_orders(landed), wh.silver_orders)
+            upsert_table(spark, latest_orders(bronze.orders_of_days(orders, day, last, at)), wh.silver_orders)
         (spark.createDataFrame([(day, last)], PROGRESS)
          .write.mode("append").parquet(wh.backfill_progress))
         ran.append((day, last))

@@ -63,8 +63,17 @@ def table_scan(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def partition_scan(spark: SparkSession, table: Table, day: date) -> DataFrame:
-    """One date partition of a table; the filter on the partition column prunes folders."""
-    return table_scan(spark, table).where(F.col(table.partition_by) == F.lit(day))
+    """One date partition of a table, reading (and listing) only that partition's folder.
+
+    A missing partition reads as empty. Reading the whole table with a filter on the
+    partition column prunes the same folders, but lists every partition first.
+    """
+    p = table.partition_by
+    folder = Table(f"{table.path}/{p}={day.isoformat()}", table.schema)
+    if not exists(spark, folder):
+        return spark.createDataFrame([], table.schema)
+    rows = spark.read.schema(table.schema).option("basePath", table.path).parquet(folder.path)
+    return rows.where(F.col(p) == F.lit(day)).select(*table.columns)
 
 
 def inline_source(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
