@@ -207,6 +207,11 @@ def hot_product_share(spark, landing_dir):
     return reports.hot_keys(Landing(spark, landing_dir).items, "product_id", 0.01)
 
 
+def hot_seller_share(spark, landing_dir):
+    """Sellers holding at least one percent of all raw order lines."""
+    return reports.hot_keys(Landing(spark, landing_dir).items, "seller_id", 0.01)
+
+
 def city_spelling_variants(spark, landing_dir):
     """City names that differ only by case or outer spaces."""
     return reports.city_spelling_variants(Landing(spark, landing_dir).customers)

@@ -191,6 +191,11 @@ SELECT product_id, count(*) AS n_rows, count(*) / (SELECT count(*) FROM landing_
 FROM landing_order_items WHERE product_id IS NOT NULL GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM landing_order_items)"""
 
+HOT_SELLER_SHARE = """
+SELECT seller_id, count(*) AS n_rows, count(*) / (SELECT count(*) FROM landing_order_items) AS share
+FROM landing_order_items WHERE seller_id IS NOT NULL GROUP BY seller_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM landing_order_items)"""
+
 CITY_SPELLING_VARIANTS = """
 SELECT folded, count(*) AS n_spellings, sum(n) AS n_rows, list_sort(list(raw)) AS spellings
 FROM (SELECT lower(regexp_replace(customer_city, '^\\s+|\\s+$', '', 'g')) AS folded, customer_city AS raw, count(*) AS n
@@ -408,6 +413,7 @@ ORACLE = {
     "uncategorized_products": UNCATEGORIZED_PRODUCTS,
     "fact_product_key_conflicts": FACT_PRODUCT_KEY_CONFLICTS,
     "hot_product_share": HOT_PRODUCT_SHARE,
+    "hot_seller_share": HOT_SELLER_SHARE,
     "city_spelling_variants": CITY_SPELLING_VARIANTS,
     "customer_register_changes": CUSTOMER_REGISTER_CHANGES,
     "item_price_corrections": ITEM_PRICE_CORRECTIONS,
