@@ -15,6 +15,7 @@ product, or null ids) is split across tasks by adaptive skew-join handling.
 
 from __future__ import annotations
 
+from fractions import Fraction
 from typing import Mapping
 
 from pyspark.sql import DataFrame
@@ -292,10 +293,15 @@ def fact_product_key_conflicts(fact: DataFrame) -> DataFrame:
 
 
 def hot_keys(raw: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
-    """Non-null keys holding at least ``min_share`` of all rows (null keys count in the total)."""
+    """Non-null keys holding at least ``min_share`` of all rows (null keys count in the total).
+
+    The threshold is compared in integers (``n_rows * den >= total * num`` for the share
+    as a fraction), so a key sitting exactly on it is never lost to rounding.
+    """
     total = raw.count()
+    share = Fraction(min_share).limit_denominator(1_000_000)
     per = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    return (per.where(F.col("n_rows") >= F.lit(min_share * total))
+    return (per.where(F.col("n_rows") * F.lit(share.denominator) >= F.lit(total * share.numerator))
             .withColumn("share", F.col("n_rows") / F.lit(float(total))))
 
 

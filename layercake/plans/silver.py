@@ -30,7 +30,6 @@ from layercake.sources.tables import (
     guarded_write,
     overwrite_table,
     partition_scan,
-    replace_partitions,
     table_scan,
 )
 from layercake.plans import bronze
@@ -143,23 +142,3 @@ def _completed_until(spark: SparkSession, path: str, start: date) -> date | None
         if a == expect:
             until, expect = b, date.fromordinal(b.toordinal() + 1)
     return until
-
-
-def replace_day_in_bronze_then_upsert(spark: SparkSession, orders: DataFrame, wh: Warehouse, day: date) -> dict:
-    """Re-run one day: replace its bronze partition, then upsert it into silver."""
-    bronze.replace_orders_day(spark, orders, wh.bronze_orders, day)
-    return upsert_orders_day(spark, wh, day)
-
-
-__all__ = [
-    "EmptyBatchError",
-    "backfill_orders",
-    "clean_latest",
-    "latest_orders",
-    "refresh_full",
-    "replace_day_in_bronze_then_upsert",
-    "replace_partitions",
-    "resumable_backfill",
-    "upsert_orders_day",
-    "valid_orders",
-]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from layercake.plans import runs
@@ -9,7 +11,7 @@ from layercake.plans.sql import reports_sql
 from tests.compare import diff, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
 
-SCALE = "sf0.01"
+SCALE = os.environ.get("LAYERCAKE_TEST_SCALE", "sf0.01")
 
 
 @pytest.fixture(scope="module")
