@@ -42,15 +42,26 @@ def with_product(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     return fact.join(dim_products.select("product_id", "category"), "product_id", "left")
 
 
-def with_label(df: DataFrame, labels: DataFrame, category: str = "category", out: str = "category_label") -> DataFrame:
-    """Attach the English label of a category, matched after trimming and lower-casing.
+#: Largest lookup table broadcast without asking the planner (rows).
+BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
 
-    The label list is a fixed table of a few dozen rows, so it is broadcast.
+    The size is checked by counting at most ``max_rows + 1`` rows; beyond the bound the
+    join is left to the planner (sort-merge, or a runtime broadcast under its own
+    threshold).
     """
+    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+
+
+def with_label(df: DataFrame, labels: DataFrame, category: str = "category", out: str = "category_label") -> DataFrame:
+    """Attach the English label of a category, matched after trimming and lower-casing."""
     lab = labels.select(F.col("product_category_name").alias("_code"),
                         F.col("product_category_name_english").alias(out))
     return (df.withColumn("_code", fold(category))
-            .join(F.broadcast(lab), "_code", "left").drop("_code"))
+            .join(bounded_broadcast(lab), "_code", "left").drop("_code"))
 
 
 # ---------------------------------------------------------------- revenue reports
@@ -133,18 +144,34 @@ def items_per_order_distribution(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_cooccurrence(fact: DataFrame, k: int = 20) -> DataFrame:
+def _pair_counts(order_products: DataFrame) -> DataFrame:
+    a = order_products.select("order_id", F.col("product_id").alias("product_a"))
+    b = order_products.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+
+
+def product_pair_cooccurrence(fact: DataFrame, k: int = 20, probe: int = 200) -> DataFrame:
     """Pairs of different products on lines of the same order, ranked by orders holding both.
 
     Lines are first reduced to distinct (order, product) pairs, so repeated units of a
-    product count once; the self-join is on ``order_id``, which a hot product does not
-    skew. Each order yields one row per pair of its distinct products.
+    product count once; pairs come from a self-join on ``order_id``, which a hot product
+    does not skew.
+
+    Pairs are pruned before they are formed. A pair in ``n`` orders needs both products
+    in at least ``n`` orders, so with ``floor`` a lower bound of the k-th greatest pair
+    count, only products in ``floor`` or more orders can be part of an answer. The bound
+    is the k-th greatest count among pairs of the ``probe`` most frequent products (real
+    pairs, so never above the true k-th count). The result is exact.
     """
     op = fact.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    a = op.select("order_id", F.col("product_id").alias("product_a"))
-    b = op.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    per_product = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    frequent = per_product.orderBy(F.col("_orders").desc()).limit(probe).select("product_id")
+    probe_counts = _pair_counts(op.join(F.broadcast(frequent), "product_id", "left_semi"))
+    kth = [r[0] for r in probe_counts.orderBy(F.col("n_orders").desc()).limit(k).select("n_orders").collect()]
+    floor = kth[-1] if len(kth) == k else 1
+    candidates = per_product.where(F.col("_orders") >= floor).select("product_id")
+    counts = _pair_counts(op.join(candidates, "product_id", "left_semi")).where(F.col("n_orders") >= floor)
     return top_k_with_ties(counts, "n_orders", k).select("product_a", "product_b", "n_orders", "rank")
 
 
@@ -278,7 +305,7 @@ def uncategorized_products(products: DataFrame, labels: DataFrame) -> DataFrame:
     codes = labels.select(F.col("product_category_name").alias("_code"))
     return (products.select("product_id", F.col("product_category_name").alias("category"))
             .withColumn("_code", fold("category"))
-            .join(F.broadcast(codes), "_code", "left_anti").select("product_id", "category"))
+            .join(bounded_broadcast(codes), "_code", "left_anti").select("product_id", "category"))
 
 
 def fact_product_key_conflicts(fact: DataFrame) -> DataFrame:
