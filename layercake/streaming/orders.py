@@ -45,22 +45,39 @@ def start_bronze_ingest(spark: SparkSession, folder: str, wh: Warehouse, checkpo
     return [q1, q2]
 
 
+_HEAD = (PURCHASE_DATE, "extracted_at")
+
+
 def _order_rank(df: DataFrame) -> F.Column:
     """Silver order of two rows of one order: purchase date, extraction time, then the rest."""
     rest = [c for c in landing.ORDERS.fieldNames() if c not in ("order_id", "extracted_at")]
-    return F.struct(PURCHASE_DATE, "extracted_at", *rest)
+    return F.struct(*_HEAD, *rest)
 
 
 def upsert_later_rows(batch: DataFrame, wh: Warehouse) -> dict:
-    """Upsert a batch of landing order rows into silver, keeping the later row of each order."""
+    """Upsert a batch of landing order rows into silver, keeping the later row of each order.
+
+    Rows are compared on (purchase date, extraction time) first, which needs only those
+    columns of the stored table; whole stored rows are read only for orders where both
+    are equal (exact re-deliveries and corrected snapshots landing together).
+    """
     spark = batch.sparkSession
-    src = latest_orders(land_orders(batch))
-    current = table_scan(spark, wh.silver_orders)
-    stored = current.select("order_id", _order_rank(current).alias("_stored"))
-    winners = (src.withColumn("_new", _order_rank(src)).join(stored, "order_id", "left")
-               .where(F.col("_stored").isNull() | (F.col("_new") > F.col("_stored")))
-               .drop("_new", "_stored"))
-    return upsert_table(spark, winners, wh.silver_orders)
+    src = latest_orders(land_orders(batch)).persist()
+    try:
+        current = table_scan(spark, wh.silver_orders)
+        stored = current.select("order_id", F.struct(*_HEAD).alias("_stored"))
+        j = src.withColumn("_new", F.struct(*_HEAD)).join(stored, "order_id", "left")
+        later = j.where(F.col("_stored").isNull() | (F.col("_new") > F.col("_stored"))).drop("_new", "_stored")
+        tied = j.where(F.col("_new") == F.col("_stored")).drop("_new", "_stored")
+        if not tied.isEmpty():
+            full = current.join(tied.select("order_id"), "order_id", "left_semi")
+            full = full.select("order_id", _order_rank(full).alias("_stored"))
+            later = later.unionByName(
+                tied.withColumn("_new", _order_rank(tied)).join(full, "order_id")
+                .where(F.col("_new") > F.col("_stored")).drop("_new", "_stored"))
+        return upsert_table(spark, later, wh.silver_orders)
+    finally:
+        src.unpersist()
 
 
 def start_silver_upsert(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, fmt: str = "parquet",

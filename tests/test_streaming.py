@@ -128,3 +128,21 @@ def test_daily_revenue_closes_days_after_the_bound(spark, tmp_path):
     # Days 1 and 2 are closed and emitted; day 1's line arriving after it closed is dropped;
     # day 10 is still open.
     assert got == [(dt.date(2017, 5, 1), 2, 20.0), (dt.date(2017, 5, 2), 1, 5.0)]
+
+
+def test_tied_rows_are_resolved_on_whole_rows(spark, tmp_path):
+    from layercake.streaming.orders import upsert_later_rows
+
+    x = dt.datetime(2017, 5, 2, 3)
+    row = lambda status, f: ("o1", "c1", status, "2017-05-01 10:00:00", None, None, None, None, f, x)
+    wh = Warehouse(str(tmp_path / "wh"))
+    upsert_later_rows(spark.createDataFrame([row("approved", "a.csv")], landing.ORDERS), wh)
+    # Same purchase day and extraction time: the greater status wins, in either order.
+    upsert_later_rows(spark.createDataFrame([row("shipped", "a.csv")], landing.ORDERS), wh)
+    upsert_later_rows(spark.createDataFrame([row("created", "a.csv")], landing.ORDERS), wh)
+    got = [(r["order_id"], r["order_status"]) for r in table_scan(spark, wh.silver_orders).collect()]
+    assert got == [("o1", "shipped")]
+    # An older extraction never replaces a newer one.
+    older = ("o1", "c1", "zzz", "2017-05-01 10:00:00", None, None, None, None, "a.csv", x - dt.timedelta(hours=1))
+    upsert_later_rows(spark.createDataFrame([older], landing.ORDERS), wh)
+    assert [r["order_status"] for r in table_scan(spark, wh.silver_orders).collect()] == ["shipped"]
