@@ -24,6 +24,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from layercake.operators.lookup import bounded_broadcast
 from layercake.sources.tables import (
     Table,
     clear_partitions,
@@ -34,6 +35,10 @@ from layercake.sources.tables import (
 )
 
 
+#: Most distinct source keys broadcast to find the target rows a merge touches.
+MERGE_BROADCAST_KEYS = 2_000_000
+
+
 class MergeCardinalityError(RuntimeError):
     """Several source rows match the same target row."""
 
@@ -135,16 +140,17 @@ def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys:
     src_days = {r[0]: r[1] for r in source.groupBy(p).agg(F.count(F.lit(1))).collect()}
     if not src_days:
         return {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
-    hit = source.select(*keys).distinct().withColumn("_hit", F.lit(True))
-    per_day = (target.select(*keys, p).join(hit, keys, "left").groupBy(p)
-               .agg(F.count_if(F.col("_hit").isNotNull()).alias("hits"),
-                    F.count_if(F.col("_hit").isNull()).alias("kept"))
-               .where((F.col("hits") > 0) | F.col(p).isin(list(src_days)))
-               .collect())
-    hit_days = {r[p] for r in per_day if r["hits"]}
-    kept_days = {r[p] for r in per_day if r["kept"]}
-    updated = sum(r["hits"] for r in per_day)
-    affected = sorted(hit_days | set(src_days))
+    # Target rows holding a source key: a semi-join on the key and date columns only. A
+    # daily batch's keys are usually few enough to broadcast (checked), which turns the
+    # pass into a scan with a hash probe and no shuffle of the target.
+    src_keys = source.select(*keys).distinct()
+    hits = target.select(*keys, p).join(bounded_broadcast(src_keys, MERGE_BROADCAST_KEYS), keys, "left_semi")
+    hit_days = {r[0]: r[1] for r in hits.groupBy(p).agg(F.count(F.lit(1))).collect()}
+    updated = sum(hit_days.values())
+    affected = sorted(set(hit_days) | set(src_days))
+    # Dates that keep other rows, counted inside the affected partitions only (pruned).
+    kept_days = {r[0] for r in target.where(F.col(p).isin(affected)).select(*keys, p)
+                 .join(src_keys, keys, "left_anti").select(p).distinct().collect()}
 
     scope = target.where(F.col(p).isin(affected))
     replace_partitions(merge_rows(scope, source, keys), table)

@@ -26,6 +26,7 @@ from layercake.functions.money import cents, exact_sum
 from layercake.functions.text import fold, is_blank
 from layercake.functions.timestamps import days_between, hours_between, month_start, parse_purchase_time
 from layercake.operators.dedup import drop_null_keys, latest_per_key
+from layercake.operators.lookup import bounded_broadcast
 from layercake.operators.ranking import global_rank, top_k_with_ties
 from layercake.plans.silver import ORDER_REQUIRED, latest_orders
 
@@ -42,20 +43,6 @@ def with_product(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     return fact.join(dim_products.select("product_id", "category"), "product_id", "left")
 
 
-#: Largest lookup table broadcast without asking the planner (rows).
-BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
-
-    The size is checked by counting at most ``max_rows + 1`` rows; beyond the bound the
-    join is left to the planner (sort-merge, or a runtime broadcast under its own
-    threshold).
-    """
-    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
-
-
 def with_label(df: DataFrame, labels: DataFrame, category: str = "category", out: str = "category_label") -> DataFrame:
     """Attach the English label of a category, matched after trimming and lower-casing."""
     lab = labels.select(F.col("product_category_name").alias("_code"),
