@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 PURCHASE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
 
 
+# White space removed from both ends of text: space, tab, line feed, vertical tab, form
+# feed, carriage return (the characters of the regular-expression class \s).
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_outer_space(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def parse_purchase_time(c: Column | str) -> Column:
