@@ -232,6 +232,25 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller, over fact lines of delivered orders: lines, orders, mean delay, late share.
+
+    A line takes its order's delay (calendar days from the promised day to the delivery
+    day, negative when early), so sellers are weighed by the lines they shipped.
+    """
+    done = orders.where(F.col("order_delivered_customer_date").isNotNull()
+                        & F.col("order_estimated_delivery_date").isNotNull())
+    delay = done.select("order_id",
+                        days_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("_d"))
+    lines = items.select("order_id", "seller_id").join(delay, "order_id", "inner")
+    return lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.countDistinct("order_id").alias("n_orders"),
+        F.avg("_d").cast("double").alias("avg_delay_days"),
+        F.avg(F.when(F.col("_d") > 0, 1.0).otherwise(0.0)).alias("late_share"),
+    )
+
+
 def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
     """Per purchase month: orders and mean hours purchase->approval->carrier->delivery."""
     bought = parse_purchase_time("order_purchase_timestamp")

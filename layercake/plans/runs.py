@@ -55,8 +55,13 @@ def star(spark: SparkSession, landing_dir: str) -> Star:
 
 
 def day_span(landed: DataFrame) -> tuple[date, date]:
-    """First and last purchase day present (two values reach the driver)."""
+    """First and last purchase day present (two values reach the driver).
+
+    Raises :class:`EmptyBatchError` when no landing order has a readable purchase day.
+    """
     row = landed.agg(F.min(PURCHASE_DATE).alias("lo"), F.max(PURCHASE_DATE).alias("hi")).first()
+    if row["lo"] is None:
+        raise EmptyBatchError("no landing order has a readable purchase day")
     return row["lo"], row["hi"]
 
 
@@ -157,6 +162,12 @@ def delivery_delay_by_state(spark, landing_dir):
     return reports.delivery_delay_by_state(s.orders, s.customers)
 
 
+def seller_delivery_performance(spark, landing_dir):
+    """Per seller: delivered fact lines, mean delay against the promised day and late share."""
+    s = star(spark, landing_dir)
+    return reports.seller_delivery_performance(s.orders, s.items)
+
+
 def order_lifecycle_durations(spark, landing_dir):
     """Mean hours between order milestones per purchase month."""
     return reports.order_lifecycle_durations(star(spark, landing_dir).orders)

@@ -144,6 +144,14 @@ FROM silver_orders o LEFT JOIN silver_customers c ON o.customer_id = c.customer_
 WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
 GROUP BY 1"""
 
+SELLER_DELIVERY_PERFORMANCE = STAR + """
+SELECT i.seller_id, count(*) AS n_lines, count(DISTINCT i.order_id) AS n_orders,
+       avg(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE))) AS avg_delay_days,
+       avg(CASE WHEN CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE) THEN 1.0 ELSE 0.0 END) AS late_share
+FROM silver_items i JOIN silver_orders o ON i.order_id = o.order_id
+WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+GROUP BY i.seller_id"""
+
 ORDER_LIFECYCLE_DURATIONS = STAR + """
 SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, count(*) AS n_orders,
        avg(date_diff('microsecond', purchase_ts, order_approved_at) / 3600000000.0) AS approve_h,
@@ -405,6 +413,7 @@ ORACLE = {
     "customer_first_purchase_cohorts": CUSTOMER_FIRST_PURCHASE_COHORTS,
     "delivery_delay_by_state": DELIVERY_DELAY_BY_STATE,
     "order_lifecycle_durations": ORDER_LIFECYCLE_DURATIONS,
+    "seller_delivery_performance": SELLER_DELIVERY_PERFORMANCE,
     "order_status_counts": ORDER_STATUS_COUNTS,
     "orders_without_items": ORDERS_WITHOUT_ITEMS,
     "orphan_items_report": ORPHAN_ITEMS_REPORT,
