@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions.timestamps import purchase_date
+from layercake.operators.transforms import derive_date, filter_days
 from layercake.plans.warehouse import INGESTED_AT, PURCHASE_DATE
 from layercake.sources.tables import (
     Table,
@@ -40,13 +41,12 @@ def stamp_ingestion(df: DataFrame, at: datetime | None = None) -> DataFrame:
 
 def land_orders(orders: DataFrame, at: datetime | None = None) -> DataFrame:
     """Raw orders with ``purchase_date`` read from the purchase time, and the load time."""
-    return stamp_ingestion(orders.withColumn(PURCHASE_DATE, purchase_date("order_purchase_timestamp")), at)
+    return stamp_ingestion(derive_date(orders, "order_purchase_timestamp", PURCHASE_DATE), at)
 
 
 def orders_of_days(orders: DataFrame, start: date, end: date, at: datetime | None = None) -> DataFrame:
     """Landed rows of purchase days ``start..end``; rows without a readable date never land."""
-    landed = land_orders(orders, at)
-    return landed.where(F.col(PURCHASE_DATE).between(F.lit(start), F.lit(end)))
+    return filter_days(land_orders(orders, at), PURCHASE_DATE, start, end)
 
 
 def ingest_orders_day(spark: SparkSession, orders: DataFrame, table: Table, day: date,

@@ -16,19 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.merge import upsert_table
+from layercake.operators.transforms import select_rename
+from layercake.plans import reports
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.sources.tables import EmptyBatchError, Table, table_scan
 
+class NotReadyError(RuntimeError):
+    """Silver is not ready for a gold refresh (orders missing, or an empty full load)."""
+
+
 #: Source column -> dimension column, for the two Type 1 dimensions.
 CUSTOMER_DIMENSION = {"customer_id": "customer_id", "customer_city": "city", "customer_state": "state"}
 PRODUCT_DIMENSION = {"product_id": "product_id", "product_category_name": "category"}
 
 
-def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Pick, order and rename columns."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Fact rows: one per silver item whose order is in silver orders.
 
@@ -81,3 +82,22 @@ def refresh_dimensions_gold(spark: SparkSession, wh: Warehouse) -> dict:
         "dim_products": upsert_dimension(spark, product_dimension(table_scan(spark, wh.silver_products)),
                                          wh.dim_products),
     }
+
+
+def refresh_star(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Check readiness and non-empty silver, then build the fact and both dimensions.
+
+    Fails before any gold write when a bronze day still has valid orders missing from
+    silver orders, or when a silver full-load table is empty. Returns the row count of
+    each gold table after the run.
+    """
+    ready = reports.layer_readiness(table_scan(spark, wh.bronze_orders), table_scan(spark, wh.silver_orders))
+    if not ready.where(~F.col("ready")).isEmpty():
+        raise NotReadyError("silver orders are not ready for every bronze day")
+    for t in (wh.silver_items, wh.silver_customers, wh.silver_products):
+        if table_scan(spark, t).isEmpty():
+            raise NotReadyError(f"{t.name} is empty")
+    upsert_fact(spark, wh)
+    refresh_dimensions_gold(spark, wh)
+    counts = [(t.name, table_scan(spark, t).count()) for t in (wh.fact_sales, wh.dim_customers, wh.dim_products)]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from layercake.operators.history import version_range
 from layercake.operators.merge import upsert_table
+from layercake.operators.transforms import sorted_preview
 from layercake.plans import accounts, bronze, gold, replay, reports, silver
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.session import run_dir
@@ -271,7 +272,7 @@ def bronze_silver_reconciliation(spark, landing_dir):
 
 def sorted_preview_silver_orders(spark, landing_dir, n: int = 20):
     """The first ``n`` silver orders in order-id order, for a person to inspect."""
-    return star(spark, landing_dir).orders.orderBy("order_id").limit(n)
+    return sorted_preview(star(spark, landing_dir).orders, ["order_id"], n)
 
 
 # ---------------------------------------------------------------- bronze jobs
@@ -332,24 +333,14 @@ def bronze_products_full_ingest(spark, landing_dir):
 # ---------------------------------------------------------------- silver jobs
 
 
-_FULL = {
-    "items": ("landing_order_items", "bronze_items", "silver_items"),
-    "customers": ("landing_customers", "bronze_customers", "silver_customers"),
-    "products": ("landing_products", "bronze_products", "silver_products"),
-}
-
-
 def _refresh(spark, land: Landing, wh: Warehouse, which: str) -> tuple[int, int]:
-    extract, b, s = _FULL[which]
-    n_bronze = bronze.ingest_full(spark, land.read(extract), getattr(wh, b))
-    n_silver = silver.refresh_full(spark, getattr(wh, b), getattr(wh, s))
-    return n_bronze, n_silver
+    return silver.refresh_full_load(spark, land.read(silver.FULL_LOADS[which][0]), wh, which)
 
 
 def _silver_refresh(spark, landing_dir, which):
     wh = _wh(spark, f"silver-{which}")
     _refresh(spark, Landing(spark, landing_dir), wh, which)
-    return table_scan(spark, getattr(wh, _FULL[which][2]))
+    return table_scan(spark, getattr(wh, silver.FULL_LOADS[which][2]))
 
 
 def silver_items_refresh(spark, landing_dir):
@@ -371,8 +362,8 @@ def dimensions_refresh_all(spark, landing_dir):
     """Bronze then silver for customers, products and items; row counts per table."""
     wh = _wh(spark, "dimensions")
     land = Landing(spark, landing_dir)
-    rows = [(name, *_refresh(spark, land, wh, name)) for name in ("customers", "products", "items")]
-    return spark.createDataFrame(rows, "table_name string, bronze_rows bigint, silver_rows bigint")
+    return silver.refresh_full_loads(
+        spark, {name: land.read(silver.FULL_LOADS[name][0]) for name in ("customers", "products", "items")}, wh)
 
 
 def orders_backfill_range(spark, landing_dir):
@@ -496,31 +487,12 @@ def gold_dim_products_scd1(spark, landing_dir):
     return table_scan(spark, wh.dim_products)
 
 
-def refresh_star(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Check readiness and non-empty silver, then build fact and dimensions; row counts.
-
-    Fails before any gold write when a bronze day still has valid orders missing from
-    silver or when a silver full-load table is empty.
-    """
-    landed = table_scan(spark, wh.bronze_orders)
-    ready = reports.layer_readiness(landed, table_scan(spark, wh.silver_orders))
-    if not ready.where(~F.col("ready")).isEmpty():
-        raise EmptyBatchError("silver orders are not ready for every bronze day")
-    for t in (wh.silver_items, wh.silver_customers, wh.silver_products):
-        if table_scan(spark, t).isEmpty():
-            raise EmptyBatchError(f"{t.name} is empty")
-    gold.upsert_fact(spark, wh)
-    gold.refresh_dimensions_gold(spark, wh)
-    counts = [(t.name, table_scan(spark, t).count()) for t in (wh.fact_sales, wh.dim_customers, wh.dim_products)]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
-
-
 def gold_star_refresh(spark, landing_dir):
     """Load all silver tables, then refresh the whole star in one run; row counts per table."""
     wh = _wh(spark, "star")
     land = Landing(spark, landing_dir)
     _silver_all(spark, land, wh)
-    return refresh_star(spark, wh)
+    return gold.refresh_star(spark, wh)
 
 
 def fact_sales_date_range_refresh(spark, landing_dir):

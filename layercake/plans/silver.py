@@ -142,3 +142,29 @@ def _completed_until(spark: SparkSession, path: str, start: date) -> date | None
         if a == expect:
             until, expect = b, date.fromordinal(b.toordinal() + 1)
     return until
+
+
+#: Full-load extracts: landing table, bronze table and silver table of each.
+FULL_LOADS = {
+    "customers": ("landing_customers", "bronze_customers", "silver_customers"),
+    "products": ("landing_products", "bronze_products", "silver_products"),
+    "items": ("landing_order_items", "bronze_items", "silver_items"),
+}
+
+
+def refresh_full_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, which: str) -> tuple[int, int]:
+    """Land one full extract in bronze and refresh its silver table; (bronze rows, silver rows).
+
+    An empty extract is skipped in bronze (0 rows) and silver is then rebuilt from the
+    previous bronze load, which stays in place.
+    """
+    _, b, s = FULL_LOADS[which]
+    n_bronze = bronze.ingest_full(spark, extract, getattr(wh, b))
+    n_silver = refresh_full(spark, getattr(wh, b), getattr(wh, s))
+    return n_bronze, n_silver
+
+
+def refresh_full_loads(spark: SparkSession, extracts: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Refresh every given full-load extract, then report bronze and silver rows per table."""
+    rows = [(name, *refresh_full_load(spark, df, wh, name)) for name, df in extracts.items()]
+    return spark.createDataFrame(rows, "table_name string, bronze_rows bigint, silver_rows bigint")

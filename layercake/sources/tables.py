@@ -99,6 +99,11 @@ def overwrite_table(df: DataFrame, table: Table) -> None:
     _writer(conform(df, table), table).mode("overwrite").parquet(table.path)
 
 
+def create_partitioned(df: DataFrame, table: Table) -> None:
+    """First write of a date-partitioned table (replaces anything at its path)."""
+    overwrite_table(df, table)
+
+
 def append_partitioned(df: DataFrame, table: Table) -> None:
     """Append rows under their date partitions; existing rows stay."""
     _writer(conform(df, table), table).mode("append").parquet(table.path)
