@@ -16,7 +16,6 @@ from datetime import date
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layercake.operators import history
@@ -24,7 +23,6 @@ from layercake.operators.dedup import drop_null_keys, latest_per_key
 from layercake.operators.merge import upsert_table
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.sources.tables import (
-    EmptyBatchError,
     Table,
     exists,
     guarded_write,
