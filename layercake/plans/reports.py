@@ -18,7 +18,7 @@ from __future__ import annotations
 from fractions import Fraction
 from typing import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,15 +208,20 @@ def repeat_buyers_by_person(orders: DataFrame, customers: DataFrame) -> DataFram
 
 
 def customer_first_purchase_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buyers per first-purchase month and number of months since, with cohort sizes."""
+    """Buyers per first-purchase month and number of months since, with cohort sizes.
+
+    Rows are first reduced to distinct (person, month), so a person contributes at most
+    one row per month; the first month then comes from a window over the person, which
+    no heavy buyer can skew, instead of an aggregate joined back.
+    """
     pm = (_orders_with_people(orders, customers)
           .select("customer_unique_id", month_start("purchase_date").alias("m")).distinct())
-    first = pm.groupBy("customer_unique_id").agg(F.min("m").alias("cohort_month"))
-    active = pm.join(first, "customer_unique_id").withColumn(
+    first = F.min("m").over(Window.partitionBy("customer_unique_id"))
+    active = pm.withColumn("cohort_month", first).withColumn(
         "months_since", F.months_between("m", "cohort_month").cast("int"))
-    buyers = active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("buyers"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return buyers.join(sizes, "cohort_month").select("cohort_month", "months_since", "buyers", "cohort_size")
+    per = active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("buyers"))
+    sizes = per.where("months_since = 0").select("cohort_month", F.col("buyers").alias("cohort_size"))
+    return per.join(sizes, "cohort_month").select("cohort_month", "months_since", "buyers", "cohort_size")
 
 
 def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
