@@ -60,8 +60,10 @@ def upsert_orders_day(spark: SparkSession, wh: Warehouse, day: date, commit_hist
     order wholesale and moves to ``day``'s partition. An empty or missing day is a no-op.
     With ``commit_history`` the day's batch is also kept as version ``day``.
     """
-    day_rows = partition_scan(spark, wh.bronze_orders, day)
-    batch = latest_per_key(drop_null_keys(day_rows, ORDER_REQUIRED), ["order_id"])
+    day_rows = drop_null_keys(partition_scan(spark, wh.bronze_orders, day), ORDER_REQUIRED)
+    if day_rows.isEmpty():
+        return {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
+    batch = latest_per_key(day_rows, ["order_id"])
     result = upsert_table(spark, batch, wh.silver_orders)
     if commit_history and result["source_rows"]:
         history.commit(batch, day, wh.silver_orders_history)

@@ -144,3 +144,12 @@ def test_bronze_day_replace_lands_once(spark, folder):
     bronze.replace_orders_day(spark, orders, wh.bronze_orders, dt.date(2017, 5, 2))
     assert table_scan(spark, wh.bronze_orders).groupBy("purchase_date").count().orderBy("purchase_date").collect() \
         == [(dt.date(2017, 5, 1), 6), (dt.date(2017, 5, 2), 2)]
+
+
+def test_missing_bronze_day_is_a_no_op(spark, folder):
+    wh = Warehouse(folder)
+    assert silver.upsert_orders_day(spark, wh, dt.date(2017, 5, 1))["source_rows"] == 0
+    from layercake.sources.tables import exists
+    assert not exists(spark, wh.silver_orders)
+    assert bronze.ingest_orders_day(spark, _orders(spark), wh.bronze_orders, dt.date(2017, 5, 3)) == 0
+    assert not exists(spark, wh.bronze_orders)
