@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.lookup import bounded_broadcast
+from layercake.session import materialize
 from layercake.sources.tables import (
     Table,
     clear_partitions,
@@ -133,7 +134,7 @@ def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys:
         merged = merge_rows(target, source, keys)
         stats = merge_summary(target, source, keys)
         # Cut the lineage to the table's own files before replacing them.
-        overwrite_table(merged.checkpoint(eager=True), table)
+        overwrite_table(materialize(merged), table)
         return {**{k: stats[k] for k in ("source_rows", "updated", "inserted")}, "partitions": []}
 
     p = table.partition_by

@@ -29,6 +29,7 @@ from layercake.operators.dedup import drop_null_keys, latest_per_key
 from layercake.operators.lookup import bounded_broadcast
 from layercake.operators.ranking import global_rank, top_k_with_ties
 from layercake.plans.silver import ORDER_REQUIRED, latest_orders
+from layercake.session import materialize
 
 # ---------------------------------------------------------------- star lookups
 
@@ -89,7 +90,7 @@ def top_products_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
         exact_sum("item_value").alias("revenue"),
         F.count(F.lit(1)).alias("n_lines"),
     )
-    return top_k_with_ties(per, "revenue", k).select("product_id", "revenue", "n_lines", "rank")
+    return top_k_with_ties(materialize(per), "revenue", k).select("product_id", "revenue", "n_lines", "rank")
 
 
 def seller_revenue_rank(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -101,7 +102,9 @@ def seller_revenue_rank(orders: DataFrame, items: DataFrame) -> DataFrame:
         exact_sum("price").alias("revenue"),
         exact_sum("freight_value").alias("freight"),
     )
-    return global_rank(per, "revenue").select("seller_id", "n_lines", "n_orders", "revenue", "freight", "rank")
+    # One row per seller, used by every step of the rank: materialized once.
+    return global_rank(materialize(per), "revenue").select("seller_id", "n_lines", "n_orders", "revenue", "freight",
+                                                           "rank")
 
 
 def freight_share_by_state(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -151,7 +154,9 @@ def product_pair_cooccurrence(fact: DataFrame, k: int = 20, probe: int = 200) ->
     is the k-th greatest count among pairs of the ``probe`` most frequent products (real
     pairs, so never above the true k-th count). The result is exact.
     """
-    op = fact.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    # Distinct (order, product) rows feed four steps; they are materialized once in the
+    # checkpoint folder instead of re-deriving the fact for each.
+    op = materialize(fact.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct())
     per_product = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = per_product.orderBy(F.col("_orders").desc()).limit(probe).select("product_id")
     probe_counts = _pair_counts(op.join(F.broadcast(frequent), "product_id", "left_semi"))
@@ -159,7 +164,7 @@ def product_pair_cooccurrence(fact: DataFrame, k: int = 20, probe: int = 200) ->
     floor = kth[-1] if len(kth) == k else 1
     candidates = per_product.where(F.col("_orders") >= floor).select("product_id")
     counts = _pair_counts(op.join(candidates, "product_id", "left_semi")).where(F.col("n_orders") >= floor)
-    return top_k_with_ties(counts, "n_orders", k).select("product_a", "product_b", "n_orders", "rank")
+    return top_k_with_ties(materialize(counts), "n_orders", k).select("product_a", "product_b", "n_orders", "rank")
 
 
 def sales_wide_view(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
@@ -268,9 +273,13 @@ def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
 
 
 def order_status_counts(orders: DataFrame) -> DataFrame:
-    """Current orders per folded status, with the share of all silver orders."""
-    per = orders.groupBy(fold("order_status").alias("status")).agg(F.count(F.lit(1)).alias("n_orders"))
-    total = orders.count()
+    """Current orders per folded status, with the share of all silver orders.
+
+    The per-status counts are materialized once; the total is their sum, so silver is
+    derived a single time.
+    """
+    per = materialize(orders.groupBy(fold("order_status").alias("status")).agg(F.count(F.lit(1)).alias("n_orders")))
+    total = per.agg(F.sum("n_orders")).first()[0] or 0
     return per.withColumn("share", F.col("n_orders") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
@@ -333,13 +342,15 @@ def fact_product_key_conflicts(fact: DataFrame) -> DataFrame:
 def hot_keys(raw: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Non-null keys holding at least ``min_share`` of all rows (null keys count in the total).
 
+    One pass counts rows per key, null included; the total is the sum of those counts.
     The threshold is compared in integers (``n_rows * den >= total * num`` for the share
     as a fraction), so a key sitting exactly on it is never lost to rounding.
     """
-    total = raw.count()
+    per = materialize(raw.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")))
+    total = per.agg(F.sum("n_rows")).first()[0] or 0
     share = Fraction(min_share).limit_denominator(1_000_000)
-    per = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    return (per.where(F.col("n_rows") * F.lit(share.denominator) >= F.lit(total * share.numerator))
+    return (per.where(F.col(key).isNotNull()
+                      & (F.col("n_rows") * F.lit(share.denominator) >= F.lit(total * share.numerator)))
             .withColumn("share", F.col("n_rows") / F.lit(float(total))))
 
 
