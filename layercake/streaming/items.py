@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layercake.functions.money import cents
 from layercake.functions.timestamps import instant_of, parse_purchase_time, wall_clock_of
+from layercake.session import materialize
 from layercake.sources import landing
 from layercake.streaming.common import file_stream, trigger_of
 
@@ -31,10 +32,14 @@ def start_daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, out
     """Closed daily revenue of the line stream, by the purchase day of each line's order.
 
     ``orders`` is a static table with ``order_id`` and ``order_purchase_timestamp`` (silver
-    orders); lines of unknown orders are left out, as in the sales fact.
+    orders), read once when the stream starts; lines of unknown orders are left out, as
+    in the sales fact.
     """
     lines = file_stream(spark, folder, landing.ORDER_ITEMS, fmt, max_files_per_trigger)
-    bought = orders.select("order_id", instant_of(parse_purchase_time("order_purchase_timestamp")).alias("event_time"))
+    # The static side is joined on every micro-batch: materialize it once, so a trigger
+    # scans (order id, purchase time) instead of re-deriving silver orders.
+    bought = materialize(orders.select(
+        "order_id", instant_of(parse_purchase_time("order_purchase_timestamp")).alias("event_time")))
     timed = lines.join(bought, "order_id", "inner").where(F.col("event_time").isNotNull())
     daily = (timed.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "1 day"))
