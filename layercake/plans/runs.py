@@ -45,7 +45,11 @@ class Star:
 
 def star(spark: SparkSession, landing_dir: str) -> Star:
     """Silver and gold over all purchase days, equal to running every job into empty tables."""
-    land = Landing(spark, landing_dir)
+    return star_of(Landing(spark, landing_dir))
+
+
+def star_of(land: Landing) -> Star:
+    """The star derived from any landing reader (Parquet or CSV extracts)."""
     landed = bronze.land_orders(land.orders)
     orders = silver.latest_orders(landed)
     items = silver.clean_latest(bronze.stamp_ingestion(land.items), ("order_id", "order_item_id"))

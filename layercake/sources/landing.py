@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from layercake.sources.csv import csv_scan
+
 ORDERS = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("customer_id", T.StringType()),
@@ -120,3 +122,14 @@ class Landing:
     @property
     def account_feed(self) -> DataFrame:
         return self.read("account_status_feed")
+
+
+class CsvLanding(Landing):
+    """The landing extracts as folders of headed CSV files (``<root>/<name>/``).
+
+    Files are read with the declared schemas (no inference, so ids keep leading zeros
+    and a malformed timestamp cannot turn a column into text), with RFC 4180 quoting.
+    """
+
+    def read(self, name: str) -> DataFrame:
+        return csv_scan(self.spark, f"{self.root}/{name}", SCHEMAS[name])

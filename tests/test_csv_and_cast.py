@@ -63,3 +63,17 @@ def test_landing_items_survive_text_and_back(spark):
     text = items.select(*[F.col(c).cast("string").alias(c) for c in items.columns])
     back = cast_to_schema(text, landing.ORDER_ITEMS)
     assert back.exceptAll(items).isEmpty() and items.exceptAll(back).isEmpty()
+
+
+def test_pipeline_over_csv_landing_equals_parquet_landing(spark, folder):
+    from layercake.plans import reports, runs
+    from layercake.sources.landing import CsvLanding, Landing
+    from tests.conftest import data_dir
+
+    parquet = Landing(spark, data_dir("odd"))
+    for name in ("landing_orders", "landing_order_items", "landing_customers", "landing_products"):
+        write_csv(parquet.read(name), f"{folder}/{name}")
+    s_csv, s_pq = runs.star_of(CsvLanding(spark, folder)), runs.star_of(parquet)
+    flag = lambda s: sorted(map(tuple, reports.sales_by_state_category(s.fact, s.dim_customers,
+                                                                        s.dim_products).collect()), key=repr)
+    assert flag(s_csv) == flag(s_pq)
