@@ -17,9 +17,17 @@ def filter_day(df: DataFrame, column: str, day: date) -> DataFrame:
     return df.where(F.col(column) == F.lit(day))
 
 
-def filter_days(df: DataFrame, column: str, start: date, end: date) -> DataFrame:
-    """Rows whose date column lies in ``start..end`` inclusive; null dates never match."""
-    return df.where(F.col(column).between(F.lit(start), F.lit(end)))
+def filter_days(df: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:
+    """Rows whose date column lies in ``start..end`` inclusive; null dates never match.
+
+    A ``None`` bound leaves that side open.
+    """
+    cond = F.col(column).isNotNull()
+    if start is not None:
+        cond = cond & (F.col(column) >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col(column) <= F.lit(end))
+    return df.where(cond)
 
 
 def derive_date(df: DataFrame, source: str, name: str, strict: bool = True) -> DataFrame:

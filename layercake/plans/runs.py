@@ -76,6 +76,10 @@ def busiest_day(landed: DataFrame) -> date:
     return per.orderBy(F.col("count").desc(), PURCHASE_DATE).first()[0]
 
 
+#: An open day range: every purchase day.
+ALL_DAYS = (None, None)
+
+
 def middle_day(lo: date, hi: date) -> date:
     return date.fromordinal((lo.toordinal() + hi.toordinal()) // 2)
 
@@ -373,9 +377,7 @@ def dimensions_refresh_all(spark, landing_dir):
 def orders_backfill_range(spark, landing_dir):
     """Backfill every purchase day into bronze and silver orders in one pass; return silver."""
     wh = _wh(spark, "backfill")
-    raw = Landing(spark, landing_dir).orders
-    lo, hi = day_span(bronze.land_orders(raw))
-    silver.backfill_orders(spark, raw, wh, lo, hi)
+    silver.backfill_orders(spark, Landing(spark, landing_dir).orders, wh, *ALL_DAYS)
     return table_scan(spark, wh.silver_orders)
 
 
@@ -456,8 +458,7 @@ def layer_readiness_check(spark, landing_dir):
 
 
 def _silver_all(spark, land: Landing, wh: Warehouse) -> None:
-    lo, hi = day_span(bronze.land_orders(land.orders))
-    silver.backfill_orders(spark, land.orders, wh, lo, hi)
+    silver.backfill_orders(spark, land.orders, wh, *ALL_DAYS)
     for which in ("items", "customers", "products"):
         _refresh(spark, land, wh, which)
 
@@ -466,8 +467,7 @@ def gold_fact_sales_upsert(spark, landing_dir):
     """Build the sales fact from silver into an empty fact and run it again; return the fact."""
     wh = _wh(spark, "fact")
     land = Landing(spark, landing_dir)
-    lo, hi = day_span(bronze.land_orders(land.orders))
-    silver.backfill_orders(spark, land.orders, wh, lo, hi)
+    silver.backfill_orders(spark, land.orders, wh, *ALL_DAYS)
     _refresh(spark, land, wh, "items")
     gold.upsert_fact(spark, wh)
     return table_scan(spark, wh.fact_sales)
