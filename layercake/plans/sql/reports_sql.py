@@ -394,10 +394,6 @@ SELECT p.batch_no, p.account_id, p.n_rows FROM (
   SELECT batch_no, account_id, count(*) AS n_rows FROM account_status_feed GROUP BY 1, 2 HAVING count(*) >= 2) p
 JOIN first f USING (account_id) WHERE f.first_batch < p.batch_no"""
 
-CSV_ROUNDTRIP_LANDING_ORDERS = "SELECT * FROM landing_orders"
-
-CAST_BATCH_TO_TARGET_SCHEMA = "SELECT * FROM landing_order_items"
-
 #: Queries whose whole output the SQL states, by query name.
 ORACLE = {
     "sales_by_state_category": SALES_BY_STATE_CATEGORY,
