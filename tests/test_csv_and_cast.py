@@ -77,3 +77,30 @@ def test_pipeline_over_csv_landing_equals_parquet_landing(spark, folder):
     flag = lambda s: sorted(map(tuple, reports.sales_by_state_category(s.fact, s.dim_customers,
                                                                         s.dim_products).collect()), key=repr)
     assert flag(s_csv) == flag(s_pq)
+
+
+def test_header_only_file_reads_empty_and_full_load_skips(spark, folder):
+    from layercake.plans import bronze
+    from layercake.plans.warehouse import Warehouse
+
+    path = f"{folder}/customers"
+    os.makedirs(path)
+    with open(f"{path}/part.csv", "w") as f:
+        f.write(",".join(landing.CUSTOMERS.fieldNames()) + "\n")
+    df = csv_scan(spark, path, landing.CUSTOMERS)
+    assert df.count() == 0 and df.schema == landing.CUSTOMERS
+    assert bronze.ingest_full(spark, df, Warehouse(folder).bronze_customers) == 0
+
+
+def test_declared_schema_keeps_leading_zeros_that_inference_loses(spark, folder):
+    path = f"{folder}/zips"
+    os.makedirs(path)
+    with open(f"{path}/part.csv", "w") as f:
+        f.write("customer_id,customer_zip_code_prefix\nc1,01310\nc2,50010\n")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("customer_id", T.StringType()),
+                           T.StructField("customer_zip_code_prefix", T.StringType())])
+    declared = sorted(r[1] for r in csv_scan(spark, path, schema).collect())
+    inferred = sorted(r[1] for r in csv_scan(spark, path).collect())
+    assert declared == ["01310", "50010"]
+    assert inferred == [1310, 50010]
