@@ -88,6 +88,17 @@ def _wh(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(run_dir(spark, label))
 
 
+def _silver_orders_table(spark: SparkSession, orders: DataFrame, wh: Warehouse, end: date | None = None) -> None:
+    """Create silver orders for every purchase day up to ``end`` straight from the extract.
+
+    These are the rows a backfill leaves in silver; runners whose job starts from silver
+    (gold builds, a single daily upsert) use it as their starting state and skip landing
+    those days in bronze.
+    """
+    landed = bronze.orders_of_days(orders, None, end)
+    upsert_table(spark, silver.latest_orders(landed), wh.silver_orders)
+
+
 # ---------------------------------------------------------------- reports over the star
 
 
@@ -385,8 +396,8 @@ def silver_orders_daily_upsert(spark, landing_dir):
     """Upsert the last purchase day into silver holding every earlier day; return silver."""
     wh = _wh(spark, "silver-orders-day")
     raw = Landing(spark, landing_dir).orders
-    lo, hi = day_span(bronze.land_orders(raw))
-    silver.backfill_orders(spark, raw, wh, lo, date.fromordinal(hi.toordinal() - 1))
+    _, hi = day_span(bronze.land_orders(raw))
+    _silver_orders_table(spark, raw, wh, date.fromordinal(hi.toordinal() - 1))
     bronze.ingest_orders_day(spark, raw, wh.bronze_orders, hi)
     silver.upsert_orders_day(spark, wh, hi)
     return table_scan(spark, wh.silver_orders)
@@ -467,7 +478,7 @@ def gold_fact_sales_upsert(spark, landing_dir):
     """Build the sales fact from silver into an empty fact and run it again; return the fact."""
     wh = _wh(spark, "fact")
     land = Landing(spark, landing_dir)
-    silver.backfill_orders(spark, land.orders, wh, *ALL_DAYS)
+    _silver_orders_table(spark, land.orders, wh)
     _refresh(spark, land, wh, "items")
     gold.upsert_fact(spark, wh)
     return table_scan(spark, wh.fact_sales)
@@ -504,7 +515,7 @@ def fact_sales_date_range_refresh(spark, landing_dir):
     wh = _wh(spark, "fact-range")
     land = Landing(spark, landing_dir)
     lo, hi = day_span(bronze.land_orders(land.orders))
-    silver.backfill_orders(spark, land.orders, wh, lo, hi)
+    _silver_orders_table(spark, land.orders, wh)
     _refresh(spark, land, wh, "items")
     gold.upsert_fact(spark, wh)
     mid = middle_day(lo, hi)

@@ -31,6 +31,8 @@ def test_query_matches_sql(spark, con, name):
 
 @pytest.mark.parametrize("name,sql", [
     ("orders_backfill_range", reports_sql.SILVER_ORDERS),
+    ("silver_orders_daily_upsert", reports_sql.SILVER_ORDERS),
+    ("backfill_resume_after_stop", reports_sql.SILVER_ORDERS),
     ("silver_items_refresh", reports_sql.SILVER_ITEMS),
     ("silver_customers_refresh", reports_sql.SILVER_CUSTOMERS),
     ("silver_products_refresh", reports_sql.SILVER_PRODUCTS),
