@@ -448,3 +448,27 @@ SILVER_ORDERS = STAR + "SELECT * EXCLUDE (purchase_ts) FROM silver_orders"
 SILVER_ITEMS = STAR + "SELECT * FROM silver_items"
 SILVER_CUSTOMERS = STAR + "SELECT * FROM silver_customers"
 SILVER_PRODUCTS = STAR + "SELECT * FROM silver_products"
+
+_MIDDLE_DAY = ("(SELECT lo + CAST(floor(date_diff('day', lo, hi) / 2) AS INTEGER) FROM "
+               "(SELECT min(purchase_date) AS lo, max(purchase_date) AS hi FROM landed))")
+_BUSIEST_DAY = ("(SELECT purchase_date FROM landed WHERE purchase_date IS NOT NULL GROUP BY 1 "
+                "ORDER BY count(*) DESC, purchase_date LIMIT 1)")
+
+#: Silver orders as committed after the middle purchase day of the span.
+SILVER_ORDERS_AS_OF_MIDDLE_DAY = "WITH " + _LANDED + ", " + _SILVER_ORDERS.replace(
+    "FROM landed WHERE", f"FROM landed WHERE purchase_date <= {_MIDDLE_DAY} AND") + \
+    "\nSELECT * EXCLUDE (purchase_ts) FROM silver_orders"
+
+#: Bronze rows of the busiest purchase day (ties: the earliest), landed once.
+BRONZE_ORDERS_OF_BUSIEST_DAY = "WITH " + _LANDED + f"""
+SELECT * EXCLUDE (purchase_ts) FROM landed WHERE purchase_date = {_BUSIEST_DAY}"""
+
+#: The first 20 silver orders by order id.
+SORTED_PREVIEW_SILVER_ORDERS = STAR + "SELECT * EXCLUDE (purchase_ts) FROM silver_orders ORDER BY order_id LIMIT 20"
+
+#: Fact rows of the calendar month holding the middle purchase day.
+FACT_SALES_OF_MIDDLE_MONTH = STAR + f"""
+SELECT * FROM fact
+WHERE date_trunc('month', purchase_date) = date_trunc('month', {_MIDDLE_DAY})"""
+
+ORACLE["fact_sales_date_range_refresh"] = FACT_SALES_OF_MIDDLE_MONTH

@@ -36,6 +36,10 @@ def test_query_matches_sql(spark, con, name):
     ("silver_items_refresh", reports_sql.SILVER_ITEMS),
     ("silver_customers_refresh", reports_sql.SILVER_CUSTOMERS),
     ("silver_products_refresh", reports_sql.SILVER_PRODUCTS),
+    ("silver_orders_as_of_day", reports_sql.SILVER_ORDERS_AS_OF_MIDDLE_DAY),
+    ("bronze_orders_daily_ingest", reports_sql.BRONZE_ORDERS_OF_BUSIEST_DAY),
+    ("bronze_orders_day_replace", reports_sql.BRONZE_ORDERS_OF_BUSIEST_DAY),
+    ("sorted_preview_silver_orders", reports_sql.SORTED_PREVIEW_SILVER_ORDERS),
 ])
 def test_silver_tables_match_sql(spark, con, name, sql):
     df = getattr(runs, name)(spark, data_dir(SCALE))
