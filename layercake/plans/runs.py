@@ -518,9 +518,9 @@ def fact_sales_date_range_refresh(spark, landing_dir):
     _silver_orders_table(spark, land.orders, wh)
     _refresh(spark, land, wh, "items")
     gold.upsert_fact(spark, wh)
-    mid = middle_day(lo, hi)
-    start = mid.replace(day=1)
-    end = date.fromordinal((start.replace(month=start.month % 12 + 1, year=start.year + start.month // 12)).toordinal() - 1)
+    start = middle_day(lo, hi).replace(day=1)
+    next_month = date.fromordinal(start.toordinal() + 31).replace(day=1)
+    end = date.fromordinal(next_month.toordinal() - 1)
     gold.upsert_fact(spark, wh, start, end)
     return table_scan(spark, wh.fact_sales).where(F.col(PURCHASE_DATE).between(F.lit(start), F.lit(end)))
 
