@@ -10,7 +10,7 @@ silver upsert for every day of a range in date order, as set-based Spark jobs:
 * the per-day merge counts come from each order's first day, by a running sum over the
   calendar (one row per day, bounded by the date span, not by the data).
 
-:func:`replay_days_one_by_one` runs the real daily jobs in a loop; it is the reference the
+:func:`replay_days_one_by_one` runs the real daily jobs in a loop; it is the baseline the
 set-based replay is tested against, and the tool for short ranges.
 """
 

@@ -6,9 +6,9 @@ the landing extracts registered as views under their table names.
 
 from __future__ import annotations
 
-from layercake.plans.sql.reports_sql import ORACLE
+from layercake.plans.sql.reports_sql import RESTATEMENTS
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_restatements() -> dict[str, str]:
     """Map query name -> SQL text for every query whose whole output SQL can state."""
-    return dict(ORACLE)
+    return dict(RESTATEMENTS)

@@ -395,7 +395,7 @@ SELECT p.batch_no, p.account_id, p.n_rows FROM (
 JOIN first f USING (account_id) WHERE f.first_batch < p.batch_no"""
 
 #: Queries whose whole output the SQL states, by query name.
-ORACLE = {
+RESTATEMENTS = {
     "sales_by_state_category": SALES_BY_STATE_CATEGORY,
     "daily_revenue_by_purchase_date": DAILY_REVENUE_BY_PURCHASE_DATE,
     "monthly_revenue_by_category_label": MONTHLY_REVENUE_BY_CATEGORY_LABEL,
@@ -471,4 +471,4 @@ FACT_SALES_OF_MIDDLE_MONTH = STAR + f"""
 SELECT * FROM fact
 WHERE date_trunc('month', purchase_date) = date_trunc('month', {_MIDDLE_DAY})"""
 
-ORACLE["fact_sales_date_range_refresh"] = FACT_SALES_OF_MIDDLE_MONTH
+RESTATEMENTS["fact_sales_date_range_refresh"] = FACT_SALES_OF_MIDDLE_MONTH

@@ -19,10 +19,10 @@ def con():
     return duck(SCALE)
 
 
-@pytest.mark.parametrize("name", sorted(reports_sql.ORACLE))
+@pytest.mark.parametrize("name", sorted(reports_sql.RESTATEMENTS))
 def test_query_matches_sql(spark, con, name):
     df = getattr(runs, name)(spark, data_dir(SCALE))
-    sql = reports_sql.ORACLE[name]
+    sql = reports_sql.RESTATEMENTS[name]
     sql_cols = list(con.sql(sql).columns)
     assert sorted(df.columns) == sorted(sql_cols)
     got, want = rows_of_spark(df, sql_cols), rows_of_duck(con, sql, sql_cols)
