@@ -112,9 +112,14 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
     source = source.select(*table.columns)
     if not exists(spark, table):
         obs = Observation("created")
-        overwrite_table(source.observe(obs, F.count(F.lit(1)).alias("n")), table)
+        metrics = [F.count(F.lit(1)).alias("n")]
+        if table.partition_by:
+            # One value per date: the partitions written, observed during the write.
+            metrics.append(F.collect_set(table.partition_by).alias("days"))
+        overwrite_table(source.observe(obs, *metrics), table)
         n = int(obs.get["n"])
-        return {"source_rows": n, "updated": 0, "inserted": n, "partitions": []}
+        days = sorted(d for d in obs.get.get("days", []) if d is not None)
+        return {"source_rows": n, "updated": 0, "inserted": n, "partitions": days}
 
     # The source is read several times (checks, affected dates, the merge): keep it for
     # the length of the merge instead of recomputing it.

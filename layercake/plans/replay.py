@@ -99,8 +99,8 @@ def replay_days_one_by_one(spark: SparkSession, orders: DataFrame, wh: Warehouse
     while day <= end:
         n = bronze.ingest_orders_day(spark, orders, wh.bronze_orders, day, at)
         merged = upsert_orders_day(spark, wh, day, commit_history=True) if n else \
-            {"source_rows": 0, "updated": 0, "inserted": 0}
-        out.append({"purchase_date": day, "bronze_rows": n, **{k: merged[k] for k in
-                                                                ("source_rows", "updated", "inserted")}})
+            {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
+        out.append({"purchase_date": day, "bronze_rows": n, "partitions": len(merged["partitions"]),
+                    **{k: merged[k] for k in ("source_rows", "updated", "inserted")}})
         day = date.fromordinal(day.toordinal() + 1)
     return out

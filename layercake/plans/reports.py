@@ -519,3 +519,24 @@ def moved_partition_check(silver_orders: DataFrame) -> DataFrame:
     return (silver_orders.select("order_id", "purchase_date").join(dates_per_order, "order_id")
             .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows"),
                                           F.count_if(F.col("_d") > 1).alias("stale_rows")))
+
+
+def daily_upsert_partitions_rewritten(landed: DataFrame) -> DataFrame:
+    """Per purchase day, what its daily upsert rewrites when the days run in date order.
+
+    A day's batch holds its valid orders; an order already in silver sits in the
+    partition of its previous valid day, so the upsert rewrites the day itself plus every
+    distinct previous day of its moving orders. The previous day comes from a window over
+    each order's distinct days (a handful per order, whatever the order's row count).
+    """
+    valid = drop_null_keys(landed.where(F.col("purchase_date").isNotNull()), ORDER_REQUIRED)
+    days = valid.select("order_id", "purchase_date").distinct()
+    prev = F.lag("purchase_date").over(Window.partitionBy("order_id").orderBy("purchase_date"))
+    steps = days.withColumn("_prev", prev)
+    per_day = steps.groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count("_prev").alias("moved_rows"),
+        F.countDistinct("_prev").alias("_old_partitions"),
+    )
+    return per_day.select("purchase_date", "source_rows", "moved_rows",
+                          (F.col("_old_partitions") + 1).alias("partitions_rewritten"))

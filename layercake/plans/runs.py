@@ -289,6 +289,11 @@ def bronze_silver_reconciliation(spark, landing_dir):
     return reports.bronze_silver_reconciliation(bronze.land_orders(Landing(spark, landing_dir).orders))
 
 
+def daily_upsert_partitions_rewritten(spark, landing_dir):
+    """Per purchase day, the partitions and moved rows of its daily silver upsert."""
+    return reports.daily_upsert_partitions_rewritten(bronze.land_orders(Landing(spark, landing_dir).orders))
+
+
 def sorted_preview_silver_orders(spark, landing_dir, n: int = 20):
     """The first ``n`` silver orders in order-id order, for a person to inspect."""
     return sorted_preview(star(spark, landing_dir).orders, ["order_id"], n)

@@ -295,6 +295,14 @@ SELECT d.purchase_date, d.bronze_rows, d.null_key_rows, coalesce(f.valid_orders,
        coalesce(f.moved_out, 0) AS moved_out, coalesce(k.silver_rows, 0) AS silver_rows
 FROM days d LEFT JOIN fate f USING (purchase_date) LEFT JOIN kept k USING (purchase_date)"""
 
+DAILY_UPSERT_PARTITIONS_REWRITTEN = "WITH " + _LANDED + """
+, days AS (SELECT DISTINCT order_id, purchase_date FROM landed
+           WHERE purchase_date IS NOT NULL AND order_id IS NOT NULL AND customer_id IS NOT NULL),
+steps AS (SELECT *, lag(purchase_date) OVER (PARTITION BY order_id ORDER BY purchase_date) AS prev FROM days)
+SELECT purchase_date, count(*) AS source_rows, count(prev) AS moved_rows,
+       count(DISTINCT prev) + 1 AS partitions_rewritten
+FROM steps GROUP BY purchase_date"""
+
 LANDING_ORDERS_VALIDATION = "WITH " + _LANDED + """
 SELECT * EXCLUDE (purchase_date, purchase_ts),
        CASE WHEN order_id IS NULL THEN 'null_order_id' WHEN customer_id IS NULL THEN 'null_customer_id'
@@ -428,6 +436,7 @@ RESTATEMENTS = {
     "column_null_profile": COLUMN_NULL_PROFILE,
     "bronze_silver_reconciliation": BRONZE_SILVER_RECONCILIATION,
     "landing_orders_validation": LANDING_ORDERS_VALIDATION,
+    "daily_upsert_partitions_rewritten": DAILY_UPSERT_PARTITIONS_REWRITTEN,
     "gold_fact_sales_upsert": GOLD_FACT_SALES_UPSERT,
     "gold_dim_customers_scd1": GOLD_DIM_CUSTOMERS_SCD1,
     "gold_dim_products_scd1": GOLD_DIM_PRODUCTS_SCD1,

@@ -41,6 +41,12 @@ def test_backfill_and_replay_equal_the_daily_loop(spark, tmp_path):
         size += step["inserted"]
         assert got["silver_rows"] == size
 
+    from layercake.plans import bronze, reports
+    rewritten = {r["purchase_date"]: r["partitions_rewritten"]
+                 for r in reports.daily_upsert_partitions_rewritten(bronze.land_orders(orders)).collect()}
+    for step in loop:
+        assert step["partitions"] == rewritten.get(step["purchase_date"], 0), step
+
     mid = START + dt.timedelta(days=3)
     as_of_set = replay.silver_as_of(spark, replayed, mid)
     as_of_loop = replay.silver_as_of(spark, daily, mid)
