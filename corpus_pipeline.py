@@ -26,7 +26,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are toxic with a probability of 0.7 or more, as learned from the labels."""
-    labelled = docs.select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    labelled = toxicity.with_labels(docs.select("doc_id", "text"), _table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
     return toxicity.score(docs, toxicity.fit(labelled), score_col="toxicity").where("toxicity < 0.7").drop("toxicity")
 
 

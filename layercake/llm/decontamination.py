@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layercake.llm.spans import ALNUM, Spans, spans
+from layercake.llm.spans import ALNUM, Spans, portions, spans
 
 
 class Automaton:
@@ -164,7 +164,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     names = ["id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "items"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1):
             found = spans(batch.column(1), ALNUM)
             hit, items = shared.value.hits(found)
             sums = np.r_[0, np.cumsum(hit)]
@@ -192,7 +192,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     at = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, at):
             found = spans(batch.column(at), ALNUM)
             hit, items = shared.value.hits(found)
             texts, keep = (batch.column(at).to_pylist() if items else None), np.ones(batch.num_rows, bool)

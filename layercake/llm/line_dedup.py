@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake.llm.sharding import numbered
-from layercake.llm.spans import LINES, SPACED, spans
+from layercake.llm.spans import LINES, SPACED, portions, spans
 from layercake.llm.storage import stored
 
 
@@ -36,7 +36,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2):
             hashes, _, _, sizes, first, _ = _lines(batch.column(2))
             counts = np.diff(first)
             owner = pa.array(np.repeat(np.arange(len(counts)), counts))
@@ -100,7 +100,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     at = joined.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, at):
             runs, texts = batch.column(batch.num_columns - 1), batch.column(at)
             gone = np.zeros((2, batch.num_rows), np.int64)
             hit = np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from layercake.llm.components import components
 from layercake.llm.storage import stored
-from layercake.llm.spans import SPACED, mix, spans, windows
+from layercake.llm.spans import SPACED, mix, portions, spans, windows
 from layercake.session import materialize
 
 FLUSH = 2_000_000  # n-grams gathered in a task before they are dealt out
@@ -58,7 +58,7 @@ def set_keys(docs: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
     """Per row: its id, the number of distinct n-grams and the key that equal sets share."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1):
             _, sizes, keys = _sets(batch.column(1), n)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(keys)], ["id", "n", "key"])
 
@@ -100,7 +100,7 @@ def prefix_sets(docs: DataFrame, text_col: str, n: int, share: Fraction) -> Data
             held.clear()
             return pa.RecordBatch.from_pandas(_pack(grams, keys, sizes, grams % np.uint64(buckets)), schema=_schema())
 
-        for batch in batches:
+        for batch in portions(batches, 0):
             grams, sizes, keys = _sets(batch.column(0), n)
             new = np.array([s > 0 and k not in seen and not seen.add(k) for k, s in zip(keys.tolist(), sizes.tolist(), strict=True)], bool)
             held.append((grams[np.repeat(new, sizes)], np.repeat(keys[new], sizes[new]), np.repeat(sizes[new], sizes[new])))

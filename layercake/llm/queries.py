@@ -39,7 +39,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id").select("text", "toxic"))
+    model = toxicity.fit(toxicity.with_labels(docs.where(~held_out), labels, "doc_id").select("text", "toxic"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
 

@@ -8,6 +8,7 @@ passes and no loop over words. Two different spans get the same hash with a chan
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -74,6 +75,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8), offsets.astype(np.int64)
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that a text column holds at most ``most`` bytes, or a single text."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray):
     """Ranges of about PIECE bytes that end at a text's end or behind a separator."""
     at, stop = int(offsets[0]), int(offsets[-1])

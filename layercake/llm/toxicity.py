@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layercake.llm.spans import ALNUM, Spans, spans
+from layercake.llm.spans import ALNUM, Spans, portions, spans
 
 ORDER = 6  # bytes per n-gram, the predicted one included; they fit a 64-bit number
 SHARED = 2  # n-grams up to this order have one count for both classes
@@ -136,6 +136,11 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, key: str, max_broadcast: int = 5_000_000) -> DataFrame:
+    """Join documents with their labels; up to ``max_broadcast`` labels are sent to the texts, which then stay where they are."""
+    return docs.join(F.broadcast(labels) if labels.count() <= max_broadcast else labels, key)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_grams: int = 20_000_000) -> ToxicityModel:
     """Learn from all labelled texts: n-gram counts from four fifths, the final weights from the rest.
 
@@ -148,7 +153,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
     held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 0):
             found = spans(batch.column(0), ALNUM)
             toxic = np.repeat(batch.column(1).to_numpy(), np.diff(found.first)) == 1
             _, heads, where = np.unique(found.hashes, return_index=True, return_inverse=True)
@@ -167,7 +172,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
     shared = labelled.sparkSession.sparkContext.broadcast(raw)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 0):
             x = shared.value.features(batch.column(0))
             yield pa.RecordBatch.from_arrays([*(pa.array(x[:, i]) for i in range(3)), batch.column(1)], ["a", "b", "c", "toxic"])
 
@@ -188,7 +193,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_c
     at = kept.columns.index(text_col)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, at):
             yield batch.append_column(score_col, pa.array(shared.value.scores(batch.column(at))))
 
     return kept.mapInArrow(scored, _with(kept, score_col))
