@@ -85,7 +85,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
 
     Returns the table of documents: id, file, at (the document's first id in its file), start
     (ids of all documents before it) and n_tokens. A null text is empty and holds the end id
-    alone. Rows with equal ids stand side by side in text order, those without one come first.
+    alone. Rows with equal ids stand side by side in an order set by their texts, those without one come first.
     Other columns are ignored, whatever their names.
     """
     end = np.array([end_id], "<u4").tobytes()
@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
         if out:
             out.close()
 
-    found = stored(rows.repartitionByRange(parts, "id", "text").sortWithinPartitions("id", "text").mapInArrow(
+    found = stored(rows.repartitionByRange(parts, "id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text")).mapInArrow(
         write, f"id {rows.schema['id'].dataType.simpleString()}, file string, part int, at long, n_tokens long"), "token-index")
     files = found.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per file
     before = files.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))

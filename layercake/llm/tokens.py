@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 #: A word with the white space before it. Byte-pair tokenizers that split texts at white space
 #: never join a word with the space behind it, so a text's ids are those of these parts in turn.
 _PARTS = re.compile(r"[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
@@ -17,39 +17,37 @@ _ODD_SPACE = re.compile("[%s]" % "".join(map(chr, (
 _KEPT, _LONGEST = 1_000_000, 64
 
 
-class _Memo(dict):
-    """Ids of a word as little-endian 32-bit integers, encoded when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= _LONGEST:
-            self[word] = ids
-        return ids
-
-
 @lru_cache(2)
 def encoder(path: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids, packed as little-endian 32-bit integers; null is empty.
+    """A function from a text to its ids, packed as little-endian 32-bit integers (the byte order of
+    all common machines); null is empty.
 
     ``path`` names a tokenizers JSON file of a model that splits texts at white space.
     """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use all cores already
     tokenizer = Tokenizer.from_file(path)
-    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    memo = _Memo(whole)
+    known: dict[str, bytes] = {}
+
+    def whole(texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(text: str | None) -> bytes:
         if not text:
             return b""
         if _ODD_SPACE.search(text):
-            return whole(text)
-        if len(memo) > _KEPT:
-            memo.clear()
-        return b"".join(map(memo.__getitem__, _PARTS.findall(text)))
+            return whole([text])[0]
+        parts = _PARTS.findall(text)
+        found = list(map(known.get, parts))
+        if None in found:
+            new = list({part for part, ids in zip(parts, found, strict=True) if ids is None})
+            if len(known) > _KEPT:
+                known.clear()
+                new = list(set(parts))
+            own = dict(zip(new, whole(new), strict=True))
+            known.update((part, ids) for part, ids in own.items() if len(part) <= _LONGEST)
+            found = [own[part] if part in own else known[part] for part in parts]
+        return b"".join(found)
 
     return encode
