@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted purchase-time layout: date, a space or a "T", then the time of day.
-PURCHASE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+PURCHASE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
 
 
 # White space removed from both ends of text: space, tab, line feed, vertical tab, form

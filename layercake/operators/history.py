@@ -23,9 +23,9 @@ class UnknownVersionError(LookupError):
 
 
 def commit(batch: DataFrame, version: Any, path: str) -> None:
-    """Append one upsert batch as ``version`` of the history at ``path``."""
+    """Write one upsert batch as ``version`` of the history at ``path``; the same version again replaces it."""
     (batch.withColumn(VERSION, F.lit(version))
-     .write.mode("append").partitionBy(VERSION).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
 
 
 def commit_all(batches: DataFrame, version_col: str, path: str) -> None:
@@ -35,7 +35,7 @@ def commit_all(batches: DataFrame, version_col: str, path: str) -> None:
     """
     (batches.withColumn(VERSION, F.col(version_col))
      .hint("rebalance", VERSION)
-     .write.mode("append").partitionBy(VERSION).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
 
 
 def version_range(history: DataFrame) -> tuple[Any, Any]:

@@ -105,8 +105,8 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
     target's key and date columns finds them, together with the dates that keep other
     rows; only one row per date reaches the driver. The affected partitions are then
     merged and published with dynamic partition overwrite, and a partition left without
-    rows by a move is cleared. The target is read twice in all: the key/date pass and
-    the affected partitions.
+    rows by a move is cleared. The target is read three times in all: key and date
+    columns twice, then the affected partitions.
     """
     keys = list(table.keys)
     source = source.select(*table.columns)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layercake.functions.money import cents, exact_sum
-from layercake.functions.text import fold, is_blank
+from layercake.functions.text import fold, fold_spaces, is_blank
 from layercake.functions.timestamps import days_between, hours_between, month_start, parse_purchase_time
 from layercake.operators.dedup import drop_null_keys, latest_per_key
 from layercake.operators.lookup import bounded_broadcast
@@ -118,7 +118,7 @@ def freight_share_by_state(fact: DataFrame, dim_customers: DataFrame) -> DataFra
         "state",
         F.col("_rev").cast("double").alias("revenue"),
         F.col("_fr").cast("double").alias("freight"),
-        F.when(F.col("_rev") != 0, (F.col("_fr") / F.col("_rev")).cast("double")).alias("freight_share"),
+        F.when(F.col("_rev") != 0, F.col("_fr").cast("double") / F.col("_rev").cast("double")).alias("freight_share"),
     )
 
 
@@ -357,7 +357,7 @@ def hot_keys(raw: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
 def city_spelling_variants(raw_customers: DataFrame) -> DataFrame:
     """City names equal up to case and outer spaces, grouped by their folded form."""
     cities = raw_customers.where(F.col("customer_city").isNotNull()).select(
-        fold("customer_city").alias("folded"), F.col("customer_city").alias("raw"))
+        fold_spaces("customer_city").alias("folded"), F.col("customer_city").alias("raw"))
     spelled = cities.groupBy("folded", "raw").agg(F.count(F.lit(1)).alias("n"))
     return (spelled.groupBy("folded").agg(
         F.count(F.lit(1)).alias("n_spellings"),

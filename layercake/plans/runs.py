@@ -480,7 +480,7 @@ def _silver_all(spark, land: Landing, wh: Warehouse) -> None:
 
 
 def gold_fact_sales_upsert(spark, landing_dir):
-    """Build the sales fact from silver into an empty fact and run it again; return the fact."""
+    """Build the sales fact from silver into an empty fact; return the fact."""
     wh = _wh(spark, "fact")
     land = Landing(spark, landing_dir)
     _silver_orders_table(spark, land.orders, wh)

@@ -155,12 +155,13 @@ FULL_LOADS = {
 def refresh_full_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, which: str) -> tuple[int, int]:
     """Land one full extract in bronze and refresh its silver table; (bronze rows, silver rows).
 
-    An empty extract is skipped in bronze (0 rows) and silver is then rebuilt from the
-    previous bronze load, which stays in place.
+    An empty extract is skipped (0 bronze rows): both tables keep their previous load, if any,
+    and the rows that silver has are reported.
     """
     _, b, s = FULL_LOADS[which]
     n_bronze = bronze.ingest_full(spark, extract, getattr(wh, b))
-    n_silver = refresh_full(spark, getattr(wh, b), getattr(wh, s))
+    silver = getattr(wh, s)
+    n_silver = refresh_full(spark, getattr(wh, b), silver) if n_bronze else table_scan(spark, silver).count()
     return n_bronze, n_silver
 
 

@@ -37,8 +37,6 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "nullValue": _NULL_MARK,
     "emptyValue": "",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 
@@ -47,7 +45,9 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     With a ``schema`` nothing is inferred and values are parsed to the declared types;
     without one, types are inferred from the data (a second pass over the files). Extra
-    ``options`` override the defaults (``mode``, ``multiLine``, ...).
+    ``options`` override the defaults (``mode``, ...). Times may have a space or ``T`` before the
+    hour and up to six decimals. Files without line breaks inside quotes are read by many tasks
+    with ``multiLine=False``; otherwise a file is one task.
     """
     opts = {**READ_OPTIONS, **options}
     reader = spark.read.options(**opts)
@@ -80,7 +80,7 @@ def malformed_rows(spark: SparkSession, path: str | list[str], schema: T.StructT
     bad = rows.where(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("record"),
                                                         parsed.alias("parsed"))
     quotes = F.length("record") - F.length(F.regexp_replace("record", '"', ""))
-    unquoted = F.regexp_replace("record", r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace("record", r'"[^"]*"', "")
     fields = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
     reason = (F.when(quotes % 2 == 1, "bad_quoting")
               .when(fields != len(schema.fields), "ragged_row")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 import datetime as dt
 import os
 
@@ -104,3 +106,25 @@ def test_declared_schema_keeps_leading_zeros_that_inference_loses(spark, folder)
     inferred = sorted(r[1] for r in csv_scan(spark, path).collect())
     assert declared == ["01310", "50010"]
     assert inferred == [1310, 50010]
+
+
+def test_ordinary_timestamps_are_read(spark, folder):
+    from datetime import datetime
+
+    from layercake.sources.csv import csv_scan
+
+    with open(f"{folder}/times.csv", "w") as f:  # made-up rows in the layouts that exporting tools use
+        f.write("id,t\n1,2017-09-19 09:45:35\n2,2017-09-19T09:45:35\n3,2017-09-19 09:45:35.25\n4,\n")
+    got = csv_scan(spark, f"{folder}/times.csv", T.StructType([T.StructField("id", T.IntegerType()), T.StructField("t", T.TimestampNTZType())])).orderBy("id").collect()
+    at = datetime(2017, 9, 19, 9, 45, 35)
+    assert [r.t for r in got] == [at, at, at.replace(microsecond=250000), None]
+
+
+def test_unclosed_quote_before_many_lines_is_reported(spark, folder):
+    from layercake.sources.csv import malformed_rows
+
+    with open(f"{folder}/open.csv", "w") as f:  # a deliberately broken file, made up for this test
+        f.write('id,name\n1,a\n2,"never closed\n' + "".join(f"{i},b\n" for i in range(10_000)))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "name", "more")])
+    got = malformed_rows(spark, f"{folder}/open.csv", schema).collect()
+    assert "bad_quoting" in {r.reason for r in got} and max(len(r.record) for r in got) > 50_000

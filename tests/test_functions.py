@@ -43,3 +43,10 @@ def test_fold_and_blank(spark):
     assert [r["f"] for r in rows] == ["são paulo", "são paulo", "", None]
     assert [r["b"] for r in rows] == [False, False, True, False]
     assert df.select(F.count_if(is_blank("c"))).first()[0] == 1
+
+
+def test_second_60_is_no_time(spark):
+    from layercake.functions.timestamps import parse_purchase_time
+
+    rows = spark.createDataFrame([("2017-05-01 23:59:60",), ("2017-05-01 23:60:00",), ("2017-05-01 24:00:00",), ("2017-05-01 23:59:59",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_purchase_time("t")).collect()] == [True, True, True, False]

@@ -100,3 +100,11 @@ def test_diff_summary_and_violations(spark, feed, hist):
 
     bad = sorted(tuple(r) for r in accounts.cardinality_violations(feed).collect())
     assert bad == [(1, 1, 2), (2, 2, 2)]
+
+
+def test_committing_a_version_again_replaces_it(spark, folder):
+    from layercake.operators import history
+
+    for name in ("old", "new"):
+        history.commit(spark.createDataFrame([(1, name)], "id int, name string"), 3, f"{folder}/h")
+    assert [r.name for r in spark.read.parquet(f"{folder}/h").collect()] == ["new"]

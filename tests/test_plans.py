@@ -39,4 +39,4 @@ def test_flagship_has_no_python_and_prunes_columns(spark):
     df.collect()
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "ReadSchema: struct<order_id:string,order_item_id:int,product_id:string" in plan or "ReadSchema" in plan
+    assert "ReadSchema: struct<order_id:string,order_item_id:int,product_id:string" in plan
