@@ -33,8 +33,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], first: Sequence[str] = ("
     order = list(first) + [c for c in df.columns if c not in keys and c not in first]
     best = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"))
     return best.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order]).select(*df.columns)
-
-
-def rows_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Row count per key, keys with nulls included."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from typing import Any, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.dedup import latest_per_key
+from layercake.operators.merge import merge_rows
+from layercake.sources.tables import Table, exists, replace_partitions, table_scan
 
 VERSION = "_version"
 
@@ -38,6 +40,19 @@ def commit_all(batches: DataFrame, version_col: str, path: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
 
 
+def merge_versions(spark: SparkSession, batches: DataFrame, table: Table) -> None:
+    """Merge rows into the versions that their ``_version`` names.
+
+    Within a version a row replaces the earlier one of its key and other keys stay, as in the
+    table whose history this is. Only the versions named are read and rewritten.
+    """
+    batches = batches.select(*table.columns)
+    if exists(spark, table):
+        named = [r[0] for r in batches.select(VERSION).distinct().collect()]  # one value per version
+        batches = merge_rows(table_scan(spark, table).where(F.col(VERSION).isin(named)), batches, table.keys)
+    replace_partitions(batches, table)
+
+
 def version_range(history: DataFrame) -> tuple[Any, Any]:
     """Smallest and greatest committed version (two values reach the driver)."""
     row = history.agg(F.min(VERSION).alias("lo"), F.max(VERSION).alias("hi")).first()

@@ -1,7 +1,6 @@
 """Keyed upsert ("when matched update all, when not matched insert all") over Parquet.
 
-Pure transforms (:func:`merge_rows`, :func:`merge_summary`, :func:`cardinality_violations`)
-state the merge on DataFrames. :func:`upsert_table` persists it: on a date-partitioned
+Pure transforms (:func:`merge_rows`, :func:`merge_summary`) state the merge on DataFrames. :func:`upsert_table` persists it: on a date-partitioned
 table only the partitions that receive source rows or lose a moved key are rewritten.
 
 Merge contract:
@@ -44,13 +43,6 @@ class MergeCardinalityError(RuntimeError):
     """Several source rows match the same target row."""
 
 
-def cardinality_violations(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source keys with two or more rows that also exist in the target, with their row count."""
-    keys = list(keys)
-    multi = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
-    return multi.join(target.select(*keys), keys, "left_semi")
-
-
 def check_cardinality(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`MergeCardinalityError` if a target row would be matched twice.
 

@@ -49,11 +49,6 @@ def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def row_count(df: DataFrame) -> int:
-    """Number of rows (one aggregate job)."""
-    return int(df.agg(F.count(F.lit(1))).first()[0])
-
-
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key.
 

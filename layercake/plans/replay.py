@@ -24,17 +24,11 @@ from pyspark.sql import functions as F
 from layercake.operators import history
 from layercake.operators.dedup import drop_null_keys, latest_per_key
 from layercake.plans import bronze
-from layercake.plans.silver import ORDER_REQUIRED, upsert_orders_day
+from layercake.plans.silver import ORDER_REQUIRED, daily_batches, upsert_orders_day
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.sources.tables import overwrite_table
 
 
-def daily_batches(landed: DataFrame) -> DataFrame:
-    """The upsert batch of every day: latest valid row per (order, purchase day)."""
-    valid = drop_null_keys(landed.where(F.col(PURCHASE_DATE).isNotNull()), ORDER_REQUIRED)
-    return latest_per_key(valid, ["order_id", PURCHASE_DATE])
-
-
 def replay_counts(landed: DataFrame, start: date, end: date) -> DataFrame:
     """Per day of ``start..end``: rows landed, source orders, updated, inserted, silver size."""
     spark = landed.sparkSession

@@ -313,11 +313,12 @@ def unknown_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFra
 
 def unknown_product_sales(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact lines whose product is null or has no dimension row, per product id."""
-    lost = fact.join(dim_products.select("product_id"), "product_id", "left_anti")
-    return lost.groupBy("product_id").agg(
+    # One row per product reaches the join, so a product with very many lines is no burden there.
+    sold = fact.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         exact_sum("item_value").alias("revenue"),
     )
+    return sold.join(dim_products.select("product_id"), "product_id", "left_anti")
 
 
 def uncategorized_products(products: DataFrame, labels: DataFrame) -> DataFrame:

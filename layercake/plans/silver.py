@@ -16,6 +16,7 @@ from datetime import date
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layercake.operators import history
@@ -48,6 +49,30 @@ def latest_orders(landed: DataFrame) -> DataFrame:
     return latest_per_key(valid_orders(landed), ["order_id"], first=(PURCHASE_DATE, "extracted_at"))
 
 
+def daily_batches(landed: DataFrame) -> DataFrame:
+    """The upsert batch of every day: latest valid row per (order, purchase day)."""
+    return latest_per_key(valid_orders(landed), ["order_id", PURCHASE_DATE])
+
+
+def commit_orders(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> None:
+    """Keep upserted order rows as versions of silver orders, each under its purchase day."""
+    history.merge_versions(spark, rows.withColumn(history.VERSION, F.col(PURCHASE_DATE)), wh.silver_orders_versions)
+
+
+def keeps_history(spark: SparkSession, wh: Warehouse, start: bool = False) -> bool:
+    """Whether upserts into silver orders are kept as versions; ``start`` begins that.
+
+    Every job that writes silver orders asks this before its upsert, so a history once begun
+    stays complete. Rows that silver held before are committed first; of an order that had
+    moved by then only the last purchase day is known.
+    """
+    if exists(spark, wh.silver_orders_versions):
+        return True
+    if start and exists(spark, wh.silver_orders):
+        commit_orders(spark, wh, table_scan(spark, wh.silver_orders))
+    return start
+
+
 def clean_latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with all keys present, reduced to the latest row per key."""
     return latest_per_key(drop_null_keys(df, keys), keys)
@@ -58,25 +83,27 @@ def upsert_orders_day(spark: SparkSession, wh: Warehouse, day: date, commit_hist
 
     Reads only the day's bronze partition. A source row replaces the stored row of its
     order wholesale and moves to ``day``'s partition. An empty or missing day is a no-op.
-    With ``commit_history`` the day's batch is also kept as version ``day``.
+    With ``commit_history``, or once a history exists, the batch is also kept as version ``day``.
     """
     day_rows = drop_null_keys(partition_scan(spark, wh.bronze_orders, day), ORDER_REQUIRED)
     if day_rows.isEmpty():
         return {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
     batch = latest_per_key(day_rows, ["order_id"])
+    kept = keeps_history(spark, wh, commit_history)
     result = upsert_table(spark, batch, wh.silver_orders)
-    if commit_history and result["source_rows"]:
-        history.commit(batch, day, wh.silver_orders_history)
+    if kept:
+        commit_orders(spark, wh, batch)
     return result
 
 
 def backfill_orders(spark: SparkSession, orders: DataFrame, wh: Warehouse, start: date, end: date,
-                    at=None, replace_bronze: bool = False) -> dict:
+                    at=None, replace_bronze: bool = False, commit_history: bool = False) -> dict:
     """Load purchase days ``start..end`` into bronze and silver orders in one pass.
 
     Bronze gains each day exactly as the daily job would land it (one partitioned
     write). Silver receives one upsert of the range's latest row per order, which equals
-    upserting the days one after another in date order.
+    upserting the days one after another in date order. With ``commit_history``, or once a
+    history exists, every day's batch is also kept as that day's version.
     """
     at = at or bronze.now()
     n_bronze = bronze.ingest_orders_range(spark, orders, wh.bronze_orders, start, end, at, replace=replace_bronze)
@@ -85,7 +112,10 @@ def backfill_orders(spark: SparkSession, orders: DataFrame, wh: Warehouse, start
     # The rows bronze just received, recomputed from the extract with the same load time
     # rather than listed and read back from hundreds of date folders.
     landed = bronze.orders_of_days(orders, start, end, at)
+    kept = keeps_history(spark, wh, commit_history)
     merged = upsert_table(spark, latest_orders(landed), wh.silver_orders)
+    if kept:
+        commit_orders(spark, wh, daily_batches(landed))
     return {"bronze_rows": n_bronze, **{k: merged[k] for k in ("source_rows", "updated", "inserted")}}
 
 
@@ -123,7 +153,10 @@ def resumable_backfill(spark: SparkSession, orders: DataFrame, wh: Warehouse, st
         if after_bronze is not None:
             after_bronze(day, last)
         if n:
-            upsert_table(spark, latest_orders(bronze.orders_of_days(orders, day, last, at)), wh.silver_orders)
+            landed = bronze.orders_of_days(orders, day, last, at)
+            upsert_table(spark, latest_orders(landed), wh.silver_orders)
+            if keeps_history(spark, wh):
+                commit_orders(spark, wh, daily_batches(landed))
         (spark.createDataFrame([(day, last)], PROGRESS)
          .write.mode("append").parquet(wh.backfill_progress))
         ran.append((day, last))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from layercake.operators.history import VERSION
 from layercake.sources import landing
 from layercake.sources.tables import Table
 
@@ -68,4 +69,6 @@ class Warehouse:
         self.dim_products = Table(f"{r}/gold/dim_products", DIM_PRODUCTS, ("product_id",), None, "dim_products")
         self.quarantine_orders = Table(f"{r}/quarantine/orders", QUARANTINE_ORDERS, (), None, "quarantine_orders")
         self.silver_orders_history = f"{r}/history/silver_orders"
+        self.silver_orders_versions = Table(self.silver_orders_history, _with(ORDERS, T.StructField(VERSION, T.DateType())),
+                                            ("order_id", VERSION), VERSION, "silver_orders_versions")
         self.backfill_progress = f"{r}/control/backfill_progress"

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from layercake.plans import replay, silver
 from layercake.plans.warehouse import Warehouse
 from layercake.sources.tables import table_scan
@@ -75,3 +77,31 @@ def test_resumed_backfill_equals_uninterrupted(spark, tmp_path):
     assert _silver(spark, resumed) == _silver(spark, clean)
     bronze_count = lambda wh: table_scan(spark, wh.bronze_orders).count()
     assert bronze_count(resumed) == bronze_count(clean)
+
+
+def test_history_stays_complete_across_jobs(spark, tmp_path):
+    from layercake.plans import bronze
+    from layercake.streaming.orders import upsert_later_rows
+
+    orders, wh = orders_frame(spark), Warehouse(str(tmp_path))
+    day = lambda n: START + dt.timedelta(days=n)
+    as_of = lambda d: sorted((tuple(r[c] for c in CMP) for r in replay.silver_as_of(spark, wh, d).collect()), key=repr)
+
+    # The history begins with the third day's run, over a table that a backfill built.
+    silver.backfill_orders(spark, orders, wh, day(0), day(1))
+    bronze.ingest_orders_day(spark, orders, wh.bronze_orders, day(2))
+    silver.upsert_orders_day(spark, wh, day(2), commit_history=True)
+    assert as_of(day(2)) == _silver(spark, wh)
+
+    # A corrected delivery of that day lacks some orders and changes the buyer of others.
+    corrected = orders.where("order_id > 'o015'").withColumn("customer_id", F.lit("c99"))
+    bronze.replace_orders_day(spark, corrected, wh.bronze_orders, day(2))
+    silver.upsert_orders_day(spark, wh, day(2), commit_history=True)
+    third = as_of(day(2))
+    assert third == _silver(spark, wh) and "c99" in {r[1] for r in third}
+
+    # Later jobs go on with the history unasked.
+    silver.backfill_orders(spark, orders, wh, day(3), day(4))
+    assert as_of(day(4)) == _silver(spark, wh)
+    upsert_later_rows(orders, wh)
+    assert as_of(END) == _silver(spark, wh)

@@ -146,3 +146,16 @@ def test_tied_rows_are_resolved_on_whole_rows(spark, tmp_path):
     older = ("o1", "c1", "zzz", "2017-05-01 10:00:00", None, None, None, None, "a.csv", x - dt.timedelta(hours=1))
     upsert_later_rows(spark.createDataFrame([older], landing.ORDERS), wh)
     assert [r["order_status"] for r in table_scan(spark, wh.silver_orders).collect()] == ["shipped"]
+
+
+def test_deliveries_of_many_files_lose_no_lines(spark, tmp_path):
+    # Distinct lines made up for the test, extracted over 16 days and dealt over the files out of order.
+    x = dt.datetime(2017, 5, 1)
+    rows = [(f"o{i}", 1, "p1", "s", None, 1.0, 1.0, "a.csv", x + dt.timedelta(hours=6 * i)) for i in range(64)]
+    lines, half = spark.createDataFrame(rows, landing.ORDER_ITEMS), F.lit(x + dt.timedelta(days=8))
+    for files in (1, 16):
+        src, out, checkpoint = (str(tmp_path / f"{name}{files}") for name in ("pq", "out", "ck"))
+        for part in (lines.where(F.col("extracted_at") < half), lines.where(F.col("extracted_at") >= half)):
+            part.repartition(files).write.mode("append").parquet(src)
+            await_all([item_streams.start_line_dedup(spark, src, out, checkpoint, lateness="1 day")])
+        assert spark.read.parquet(out).count() == 64, files
