@@ -96,7 +96,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     key = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
     runs = repeated_runs(docs.select(F.col(id_col).alias("id"), key.alias("doc"), F.col(text_col).alias("text")), min_words)
     found = stored(runs.groupBy("doc").agg(F.collect_set(F.struct("line", "n")).alias("_runs")).withColumnRenamed("doc", "_doc"), "runs")
-    joined = docs.withColumn("_doc", key).join(found, "_doc", "left").drop("_doc")
+    # Always a merge join: the table of runs grows with the documents, so it is never broadcast.
+    joined = docs.withColumn("_doc", key).join(found.hint("merge"), "_doc", "left").drop("_doc")
     at = joined.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
