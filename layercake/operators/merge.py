@@ -23,8 +23,6 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.operators.lookup import bounded_broadcast
-from layercake.session import materialize
 from layercake.sources.tables import (
     Table,
     clear_partitions,
@@ -35,7 +33,7 @@ from layercake.sources.tables import (
 )
 
 
-#: Most distinct source keys broadcast to find the target rows a merge touches.
+#: Most source rows whose keys are broadcast to find the target rows a merge touches.
 MERGE_BROADCAST_KEYS = 2_000_000
 
 
@@ -92,13 +90,11 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
     Returns ``source_rows``, ``updated``, ``inserted`` and the rewritten partitions.
     An empty source is a no-op.
 
-    On a partitioned table the affected partitions are the source's dates plus the dates
-    of target rows whose key is in the source (rows that move). One pass over the
-    target's key and date columns finds them, together with the dates that keep other
-    rows; only one row per date reaches the driver. The affected partitions are then
-    merged and published with dynamic partition overwrite, and a partition left without
-    rows by a move is cleared. The target is read three times in all: key and date
-    columns twice, then the affected partitions.
+    On a partitioned table a merge rewrites the dates that receive a new or changed row and
+    those that a moved row leaves. A source row equal to the stored one counts as updated but
+    causes no write, so merging the same rows again leaves every file as it is. One pass over
+    the target's key and date columns finds the dates that hold source keys; only those are
+    compared and merged. Just one row per date reaches the driver.
     """
     keys = list(table.keys)
     source = source.select(*table.columns)
@@ -128,32 +124,33 @@ def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys:
         check_cardinality(target, source, keys)
 
     if not table.partition_by:
-        merged = merge_rows(target, source, keys)
-        stats = merge_summary(target, source, keys)
-        # Cut the lineage to the table's own files before replacing them.
-        overwrite_table(materialize(merged), table)
-        return {**{k: stats[k] for k in ("source_rows", "updated", "inserted")}, "partitions": []}
+        before, obs = target.count(), Observation("merged")
+        merged = merge_rows(target.withColumn("_new", F.lit(False)), source.withColumn("_new", F.lit(True)), keys)
+        overwrite_table(merged.observe(obs, F.count_if("_new").alias("given"), F.count_if(~F.col("_new")).alias("kept")), table)
+        updated = before - int(obs.get["kept"])
+        return {"source_rows": int(obs.get["given"]), "updated": updated, "inserted": int(obs.get["given"]) - updated, "partitions": []}
 
     p = table.partition_by
     src_days = {r[0]: r[1] for r in source.groupBy(p).agg(F.count(F.lit(1))).collect()}
-    if not src_days:
-        return {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
-    # Target rows holding a source key: a semi-join on the key and date columns only. A
-    # daily batch's keys are usually few enough to broadcast (checked), which turns the
-    # pass into a scan with a hash probe and no shuffle of the target.
+    n_src = sum(src_days.values())
+    # Target rows holding a source key, from the key and date columns only. The keys of a daily
+    # batch are few enough to broadcast, so the target is scanned without a shuffle.
     src_keys = source.select(*keys).distinct()
-    hits = target.select(*keys, p).join(bounded_broadcast(src_keys, MERGE_BROADCAST_KEYS), keys, "left_semi")
+    hits = target.select(*keys, p).join(F.broadcast(src_keys) if n_src <= MERGE_BROADCAST_KEYS else src_keys, keys, "left_semi")
     hit_days = {r[0]: r[1] for r in hits.groupBy(p).agg(F.count(F.lit(1))).collect()}
     updated = sum(hit_days.values())
-    affected = sorted(set(hit_days) | set(src_days))
-    # Dates that keep other rows, counted inside the affected partitions only (pruned).
-    kept_days = {r[0] for r in target.where(F.col(p).isin(affected)).select(*keys, p)
-                 .join(src_keys, keys, "left_anti").select(p).distinct().collect()}
-
-    scope = target.where(F.col(p).isin(affected))
-    replace_partitions(merge_rows(scope, source, keys), table)
-    emptied = [d for d in affected if d not in src_days and d not in kept_days]
-    if emptied:
-        clear_partitions(spark, table, emptied)
-    n_src = sum(src_days.values())
+
+    whole = F.struct(*table.columns)
+    stored = target.where(F.col(p).isin(list(hit_days.keys() & src_days.keys()))).select(*keys, p, whole.alias("_old"))
+    equal = stored.join(source.select(*keys, whole.alias("_new")), keys).where(F.col("_old").eqNullSafe(F.col("_new")))
+    same = {r[0]: r[1] for r in equal.groupBy(p).agg(F.count(F.lit(1))).collect()}
+    affected = sorted(d for d in hit_days.keys() | src_days.keys()
+                      if src_days.get(d, 0) > same.get(d, 0) or hit_days.get(d, 0) > same.get(d, 0))
+    if affected:
+        here, obs = F.col(p).isin(affected), Observation("merged")
+        merged = merge_rows(target.where(here), source.where(here), keys)
+        replace_partitions(merged.observe(obs, F.collect_set(p).alias("days")), table)
+        emptied = sorted(set(affected) - set(obs.get["days"]))
+        if emptied:
+            clear_partitions(spark, table, emptied)
     return {"source_rows": n_src, "updated": updated, "inserted": n_src - updated, "partitions": affected}

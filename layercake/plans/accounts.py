@@ -64,6 +64,18 @@ def version_diff(hist: DataFrame, a: int, b: int) -> DataFrame:
                     "old_name", "old_status", "new_name", "new_status"))
 
 
+def status_periods(feed: DataFrame) -> DataFrame:
+    """Each account's name and status with the versions from and to which they held.
+
+    A period ends with the version before the next change; the current one has no end. A batch
+    row that changes nothing starts no period.
+    """
+    by_batch = Window.partitionBy(KEY).orderBy("batch_no")
+    values = F.struct("name", "status")
+    changes = batch_rows(feed).withColumn("_before", F.lag(values).over(by_batch)).where(~F.col("_before").eqNullSafe(values))
+    return changes.select(KEY, F.col("batch_no").alias("from_version"), (F.lead("batch_no").over(by_batch) - 1).alias("to_version"), "name", "status")
+
+
 def _first_batch(feed: DataFrame) -> DataFrame:
     return feed.groupBy(KEY).agg(F.min("batch_no").alias("_first"))
 

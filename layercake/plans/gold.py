@@ -62,9 +62,10 @@ def upsert_fact(spark: SparkSession, wh: Warehouse, start: date | None = None, e
     if start is not None:
         orders = orders.where(F.col(PURCHASE_DATE).between(F.lit(start), F.lit(end)))
     lines = sales_lines(orders, table_scan(spark, wh.silver_items))
-    if lines.isEmpty():
+    result = upsert_table(spark, lines, wh.fact_sales)
+    if not result["source_rows"]:
         raise EmptyBatchError("the join of silver orders and items is empty")
-    return upsert_table(spark, lines, wh.fact_sales)
+    return result
 
 
 def upsert_dimension(spark: SparkSession, source: DataFrame, dim: Table) -> dict:

@@ -541,3 +541,19 @@ def daily_upsert_partitions_rewritten(landed: DataFrame) -> DataFrame:
     )
     return per_day.select("purchase_date", "source_rows", "moved_rows",
                           (F.col("_old_partitions") + 1).alias("partitions_rewritten"))
+
+
+def late_item_changes(written: DataFrame, items: DataFrame) -> DataFrame:
+    """Fact lines whose silver item has another product, price or freight by now.
+
+    ``written`` holds fact lines as last written and ``items`` the current silver items; values
+    compare exactly, nulls equal. Lines without a silver item are left out.
+    """
+    pairs = (("product_id", "product_id"), ("item_value", "price"), ("freight_value", "freight_value"))
+    now = items.select("order_id", "order_item_id", *[F.col(c).alias(f"silver_{name}") for name, c in pairs])
+    then = written.select("order_id", "order_item_id", "purchase_date", *[F.col(name).alias(f"fact_{name}") for name, _ in pairs])
+    same = F.lit(True)
+    for name, _ in pairs:
+        same = same & F.col(f"fact_{name}").eqNullSafe(F.col(f"silver_{name}"))
+    return then.join(now, ["order_id", "order_item_id"]).where(~same).select(
+        "order_id", "order_item_id", "purchase_date", *[f"{side}_{name}" for name, _ in pairs for side in ("fact", "silver")])

@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layercake.operators.history import version_range
 from layercake.operators.merge import upsert_table
@@ -22,7 +23,8 @@ from layercake.operators.transforms import sorted_preview
 from layercake.plans import accounts, bronze, gold, replay, reports, silver
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.session import run_dir
-from layercake.sources.landing import Landing
+from layercake.sources.csv import malformed_lines
+from layercake.sources.landing import ORDERS, Landing
 from layercake.sources.tables import EmptyBatchError, table_scan
 
 # ---------------------------------------------------------------- the star as transforms
@@ -188,6 +190,20 @@ def seller_delivery_performance(spark, landing_dir):
     return reports.seller_delivery_performance(s.orders, s.items)
 
 
+def fact_late_item_changes(spark, landing_dir, lag_days: int = 2, start: date = date(2018, 8, 1), end: date = date(2018, 8, 31)):
+    """Fact lines made stale by items that landed ``lag_days`` or more after the purchase day.
+
+    A day's lines are written once from the items landed by then; later only purchase days
+    ``start`` to ``end`` are refreshed, so their lines are never stale.
+    """
+    s = star(spark, landing_dir)
+    orders = s.orders.where(~F.col(PURCHASE_DATE).between(F.lit(start), F.lit(end))).select("order_id", "customer_id", PURCHASE_DATE)
+    in_time = s.landing.items.join(orders.select("order_id", PURCHASE_DATE), "order_id").where(
+        F.col("extracted_at") < F.date_add(PURCHASE_DATE, lag_days).cast("timestamp_ntz")).drop(PURCHASE_DATE)
+    written = silver.clean_latest(in_time, ("order_id", "order_item_id"))
+    return reports.late_item_changes(gold.sales_lines(orders, written), s.items)
+
+
 def order_lifecycle_durations(spark, landing_dir):
     """Mean hours between order milestones per purchase month."""
     return reports.order_lifecycle_durations(star(spark, landing_dir).orders)
@@ -302,6 +318,12 @@ def sorted_preview_silver_orders(spark, landing_dir, n: int = 20):
 # ---------------------------------------------------------------- bronze jobs
 
 
+def csv_malformed_rows_report(spark, landing_dir):
+    """Lines of the order files that can't be read as an order, each with the reason."""
+    times = [T.StructField(f.name, T.TimestampNTZType() if f.name == "order_purchase_timestamp" else f.dataType) for f in ORDERS.fields[:8]]
+    return malformed_lines(spark.read.parquet(f"{landing_dir}/landing_order_csv.parquet"), T.StructType(times))
+
+
 def landing_orders_validation(spark, landing_dir):
     """Split raw orders into accepted rows and a quarantine table; return all rows with reason."""
     wh = _wh(spark, "validation")
@@ -515,6 +537,17 @@ def gold_star_refresh(spark, landing_dir):
     return gold.refresh_star(spark, wh)
 
 
+def landing_to_star(spark, land: Landing):
+    """Take landing extracts through bronze, silver and gold tables; fact lines with their dimensions."""
+    wh = _wh(spark, "landing-to-star")
+    _silver_all(spark, land, wh)
+    gold.upsert_fact(spark, wh)
+    gold.refresh_dimensions_gold(spark, wh)
+    fact, customers, products = (table_scan(spark, t) for t in (wh.fact_sales, wh.dim_customers, wh.dim_products))
+    return fact.join(customers, "customer_id", "left").join(products, "product_id", "left").select(
+        "order_id", "order_item_id", "customer_id", "product_id", PURCHASE_DATE, "item_value", "freight_value", "city", "state", "category")
+
+
 def fact_sales_date_range_refresh(spark, landing_dir):
     """Build the fact, then refresh only the middle month of purchase days; return those rows."""
     wh = _wh(spark, "fact-range")
@@ -560,6 +593,11 @@ def account_version_diff(spark, landing_dir):
     return accounts.version_diff(hist, (lo + hi) // 2, hi)
 
 
+def account_status_periods(spark, landing_dir):
+    """Every account's name and status with the range of versions in which they held."""
+    return accounts.status_periods(Landing(spark, landing_dir).account_feed)
+
+
 def account_merge_summary(spark, landing_dir):
     """Per weekly batch: source rows, updated, inserted, untouched and size after."""
     return accounts.merge_summary(Landing(spark, landing_dir).account_feed)

@@ -136,26 +136,28 @@ def resumable_backfill(spark: SparkSession, orders: DataFrame, wh: Warehouse, st
                        after_bronze: Callable[[date, date], None] | None = None) -> list[tuple[date, date]]:
     """Backfill ``start..end`` in chunks of days, recording each finished chunk.
 
-    Each chunk replaces its bronze days (dynamic partition overwrite, so a repeated chunk
-    never lands twice) and upserts its silver batch (idempotent), then appends the chunk
-    to a progress table. A restarted run reads the progress table and resumes at the
-    first day not yet recorded. ``after_bronze`` is called between the two steps of each
-    chunk (hook for monitoring or for interrupting a run). Returns the chunks run.
+    One write lands all days still open in bronze, replacing what they held, so the extract is
+    read equally often for any number of chunks. Each chunk then upserts its bronze days into
+    silver (idempotent) and is added to a progress table. A restarted run resumes at the first
+    day not yet recorded. ``after_bronze`` is called before the silver step of each chunk (hook
+    for monitoring or for interrupting a run). Returns the chunks run.
     """
     at = at or bronze.now()
     done_until = _completed_until(spark, wh.backfill_progress, start)
     first = start if done_until is None else max(start, date.fromordinal(done_until.toordinal() + 1))
     ran = []
     day = first
+    if day <= end:
+        bronze.ingest_orders_range(spark, orders, wh.bronze_orders, day, end, at, replace=True)
     while day <= end:
         last = min(end, date.fromordinal(day.toordinal() + chunk_days - 1))
-        n = bronze.ingest_orders_range(spark, orders, wh.bronze_orders, day, last, at, replace=True)
         if after_bronze is not None:
             after_bronze(day, last)
-        if n:
-            landed = bronze.orders_of_days(orders, day, last, at)
+        landed = table_scan(spark, wh.bronze_orders).where(F.col(PURCHASE_DATE).between(F.lit(day), F.lit(last)))
+        if not landed.isEmpty():
+            kept = keeps_history(spark, wh)
             upsert_table(spark, latest_orders(landed), wh.silver_orders)
-            if keeps_history(spark, wh):
+            if kept:
                 commit_orders(spark, wh, daily_batches(landed))
         (spark.createDataFrame([(day, last)], PROGRESS)
          .write.mode("append").parquet(wh.backfill_progress))

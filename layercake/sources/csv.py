@@ -8,6 +8,8 @@ to the microsecond.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,13 +65,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", **options) -> None:
     df.write.options(**{**WRITE_OPTIONS, **options}).mode(mode).csv(path)
 
 
-def malformed_rows(spark: SparkSession, path: str | list[str], schema: T.StructType, **options) -> DataFrame:
+def malformed_rows(spark: SparkSession, path: str | list[str], schema: T.StructType,
+                   one_line: Sequence[str] = (), **options) -> DataFrame:
     """Records of CSV files that do not fit ``schema``, with the file and a reason.
 
     Reasons: ``bad_quoting`` (an odd number of quote characters), ``ragged_row`` (a field
     count other than the schema's) and ``unparseable_value`` (a value that does not read
     as its column's type). With quoted line breaks allowed, an unclosed quote runs to the
-    end of its file and is reported as one record.
+    end of its file and is reported as one record. If a later line has a quote too, the lines
+    between can read as one sound record; ``one_line`` names columns that never hold a line
+    break, such as ids, by which such records are found (``merged_lines``).
     """
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     opts = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **options}
@@ -77,12 +82,41 @@ def malformed_rows(spark: SparkSession, path: str | list[str], schema: T.StructT
     # Every field is kept (as ``parsed``): the CSV reader only parses the columns a query
     # uses, so a value can only be found unparseable if its column is selected.
     parsed = F.struct(*schema.fieldNames())
-    bad = rows.where(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("record"),
-                                                        parsed.alias("parsed"))
+    merged = F.lit(False)
+    for name in one_line:
+        merged = merged | F.coalesce(F.col(name).cast("string").contains("\n"), F.lit(False))
+    record = F.coalesce(CORRUPT, F.to_csv(parsed, {"escape": '"'}))
+    bad = rows.where(F.col(CORRUPT).isNotNull() | merged).select(
+        "source_file", record.alias("record"), parsed.alias("parsed"), (F.col(CORRUPT).isNull()).alias("merged"))
     quotes = F.length("record") - F.length(F.regexp_replace("record", '"', ""))
     unquoted = F.regexp_replace("record", r'"[^"]*"', "")
     fields = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
-    reason = (F.when(quotes % 2 == 1, "bad_quoting")
+    reason = (F.when(F.col("merged"), "merged_lines")
+              .when(quotes % 2 == 1, "bad_quoting")
               .when(fields != len(schema.fields), "ragged_row")
               .otherwise("unparseable_value"))
     return bad.select("source_file", "record", reason.alias("reason"), fields.alias("n_fields"), "parsed")
+
+
+def malformed_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
+    """Lines of CSV files that are no sound record of ``schema``, with a ``reason``.
+
+    For files whose records never span lines: every line is judged on its own, so an unclosed
+    quote spoils its own line only and never merges records. Reasons, first that holds:
+    ``repeated_header``, ``bad_quoting`` (a quote left open or inside an unquoted field),
+    ``ragged_row`` (a field count other than the schema's) and ``unparseable_value``. Blank
+    lines and a carriage return at the end are sound. Other columns are kept.
+    """
+    line = F.rtrim(F.col(line_col), F.lit("\r"))
+    # Quoted stretches become a mark, which may only fill a whole field; doubled quotes give several.
+    marked = F.regexp_replace(F.regexp_replace(line, "\u0001", " "), '"[^"]*"', "\u0001")
+    fields = F.length(marked) - F.length(F.replace(marked, F.lit(","), F.lit(""))) + 1
+    full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    options = {k: str(v) for k, v in READ_OPTIONS.items() if k not in ("header", "multiLine", "nullValue", "emptyValue")}
+    parsed = F.from_csv(line, F.lit(full.toDDL()), {**options, "columnNameOfCorruptRecord": CORRUPT})
+    reason = (F.when(F.trim(line) == "", None)
+              .when(line == ",".join(schema.fieldNames()), "repeated_header")
+              .when(marked.rlike('"|[^,\u0001]\u0001|\u0001[^,\u0001]'), "bad_quoting")
+              .when(fields != len(schema.fields), "ragged_row")
+              .when(parsed[CORRUPT].isNotNull(), "unparseable_value"))
+    return lines.withColumn("reason", reason).where("reason is not null")

@@ -128,8 +128,13 @@ class CsvLanding(Landing):
     """The landing extracts as folders of headed CSV files (``<root>/<name>/``).
 
     Files are read with the declared schemas (no inference, so ids keep leading zeros
-    and a malformed timestamp cannot turn a column into text), with RFC 4180 quoting.
+    and a malformed timestamp cannot turn a column into text), with RFC 4180 quoting. Options
+    go to the reader: ``nullValue=""`` suits files that write null and empty text alike.
     """
 
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root)
+        self.options = options
+
     def read(self, name: str) -> DataFrame:
-        return csv_scan(self.spark, f"{self.root}/{name}", SCHEMAS[name])
+        return csv_scan(self.spark, f"{self.root}/{name}", SCHEMAS[name], **self.options)

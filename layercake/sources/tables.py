@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The single partition of a table without a date partition. Spark stages a replaced partition
+#: and swaps it in when the job commits, so such a table keeps its old rows until then.
+LOAD = "_load"
+
+
 class EmptyBatchError(RuntimeError):
     """Raised when a job that must not write an empty result is given one."""
 
@@ -90,8 +95,18 @@ def _writer(df: DataFrame, table: Table):
 
 
 def overwrite_table(df: DataFrame, table: Table) -> None:
-    """Full load: replace every row of the table."""
-    _writer(conform(df, table), table).mode("overwrite").parquet(table.path)
+    """Full load: replace every row of the table.
+
+    Without a date partition the old rows stay readable until the new ones are complete, also
+    when the write fails, and ``df`` may read from the table. There an empty ``df`` replaces
+    nothing; use :func:`guarded_write` to report or refuse it.
+    """
+    rows = conform(df, table)
+    if table.partition_by:
+        _writer(rows, table).mode("overwrite").parquet(table.path)
+    else:
+        (rows.withColumn(LOAD, F.lit(0)).write.partitionBy(LOAD)
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path))
 
 
 def append_partitioned(df: DataFrame, table: Table) -> None:

@@ -128,3 +128,24 @@ def test_unclosed_quote_before_many_lines_is_reported(spark, folder):
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "name", "more")])
     got = malformed_rows(spark, f"{folder}/open.csv", schema).collect()
     assert "bad_quoting" in {r.reason for r in got} and max(len(r.record) for r in got) > 50_000
+
+
+def test_lines_merged_by_a_later_quote_are_reported(spark, folder):
+    with open(f"{folder}/merged.csv", "w") as f:  # a deliberately broken file, made up for this test
+        f.write('id,name\n1,a\n"2,never closed\n' + "".join(f"{i},b\n" for i in range(10_000)) + '3",c\n4,d\n')
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "name")])
+    got = malformed_rows(spark, f"{folder}/merged.csv", schema, one_line=["id"]).collect()
+    assert [r.reason for r in got] == ["merged_lines"] and len(got[0].record) > 50_000
+
+
+def test_each_line_is_judged_on_its_own(spark):
+    from layercake.sources.csv import malformed_lines
+
+    lines = {  # made-up lines, sound and broken
+        "a,2017-05-01 10:00:00,1": None, '"a,b",2017-05-01T10:00:00.25,1\r': None, '"say ""x""",,': None, "": None, '"",,': None,
+        "id,t,n": "repeated_header", "a,2017-05-01 10:00:00": "ragged_row", "a,,1,2": "ragged_row", "a;2017-05-01 10:00:00;1": "ragged_row",
+        '"a,2017-05-01 10:00:00,1': "bad_quoting", 'a"b",,1': "bad_quoting", 'a"b,,1': "bad_quoting",
+        "a,2017-02-30 10:00:00,1": "unparseable_value", "a,,x": "unparseable_value"}
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("t", T.TimestampNTZType()), T.StructField("n", T.IntegerType())])
+    got = malformed_lines(spark.createDataFrame([(x,) for x in lines], "line string"), schema).collect()
+    assert {r.line: r.reason for r in got} == {k: v for k, v in lines.items() if v}

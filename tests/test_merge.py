@@ -107,3 +107,30 @@ def test_unpartitioned_upsert_keeps_ids_missing_from_source(spark, folder):
     upsert_table(spark, spark.createDataFrame([("a", "1"), ("b", "1")], schema), table)
     upsert_table(spark, spark.createDataFrame([("b", None), ("c", "1")], schema), table)
     assert _rows(table_scan(spark, table)) == [("a", "1"), ("b", None), ("c", "1")]
+
+
+def test_merging_the_same_rows_again_writes_nothing(spark, folder):
+    table = Table(f"{folder}/t", SCHEMA, ("k",), "day")
+    rows = spark.createDataFrame([("a", "1", date(2017, 5, 1)), ("b", None, date(2017, 5, 2))], SCHEMA)
+    upsert_table(spark, rows, table)
+    before = _files(table.path)
+    assert upsert_table(spark, rows, table) == {"source_rows": 2, "updated": 2, "inserted": 0, "partitions": []}
+    assert _files(table.path) == before
+
+
+@pytest.mark.parametrize("job", ["full load", "merge"])
+def test_a_write_that_fails_midway_keeps_the_old_rows(spark, folder, job):
+    from pyspark.sql import functions as F
+
+    from layercake.sources.tables import overwrite_table
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
+    table = Table(f"{folder}/dim", schema, ("k",))
+    upsert_table(spark, spark.createDataFrame([("a", "1"), ("b", "1")], schema), table)
+    ids = spark.range(0, 1000, 1, 4)
+    broken = ids.select(F.when(F.col("id") == 990, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id").cast("string")).alias("k"), F.lit("2").alias("v"))
+    with pytest.raises(Exception, match="made to fail"):
+        overwrite_table(broken, table) if job == "full load" else upsert_table(spark, broken, table, check=False)
+    assert _rows(table_scan(spark, table)) == [("a", "1"), ("b", "1")]
+    overwrite_table(spark.createDataFrame([("c", "3")], schema), table)
+    assert _rows(table_scan(spark, table)) == [("c", "3")]

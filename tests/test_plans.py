@@ -40,3 +40,32 @@ def test_flagship_has_no_python_and_prunes_columns(spark):
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<order_id:string,order_item_id:int,product_id:string" in plan
+
+
+def test_status_periods_hold_every_version(spark):
+    from layercake.plans import accounts
+    from layercake.sources.landing import Landing
+    from tests.conftest import data_dir
+
+    feed = Landing(spark, data_dir("sf0.001")).account_feed
+    periods = [tuple(r) for r in accounts.status_periods(feed).collect()]
+    table = {}
+    batches = sorted(map(tuple, accounts.batch_rows(feed).collect()), key=lambda r: r[:2])
+    for version in sorted({b[0] for b in batches}):
+        table |= {account: (name, status) for batch, account, name, status in batches if batch == version}
+        now = [(a, (name, status)) for a, since, to, name, status in periods if since <= version and (to is None or to >= version)]
+        assert len(now) == len(table) and dict(now) == table
+
+
+def test_late_item_changes(spark):
+    from datetime import date
+
+    from layercake.plans import reports
+
+    day = date(2018, 3, 1)
+    fact = spark.createDataFrame([("o", 1, "p", day, 5.0, 1.0), ("o", 2, None, day, 5.0, 1.0), ("o", 3, "p", day, None, 1.0)],
+                                 "order_id string, order_item_id int, product_id string, purchase_date date, item_value double, freight_value double")
+    items = spark.createDataFrame([("o", 1, "p", 6.0, 1.0), ("o", 2, None, 5.0, 1.0), ("o", 3, "p", 2.0, 1.0), ("o", 4, "p", 1.0, 1.0)],
+                                  "order_id string, order_item_id int, product_id string, price double, freight_value double")
+    got = sorted(tuple(r) for r in reports.late_item_changes(fact, items).collect())
+    assert got == [("o", 1, day, "p", "p", 5.0, 6.0, 1.0, 1.0), ("o", 3, day, "p", "p", None, 2.0, 1.0, 1.0)]
