@@ -38,7 +38,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of the smallest id in every group of near copies."""
-    groups = ngram_join.near_copy_groups(docs)
+    groups = ngram_join.near_copy_groups(docs, with_links=False)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""Similarity join of texts on word n-grams: exact Jaccard links, reported as groups.
+"""Similarity join of texts on word n-grams: exact Jaccard links, reported as groups and counts.
 
 How it works:
 
@@ -12,10 +12,14 @@ How it works:
 4. Sets are joined on prefix n-grams. Length, position and suffix filters discard pairs whose
    overlap can't suffice; each pair left is verified once on the full sets.
 
-A group of many near copies would form all its pairs in step 4. Only groups are reported, so
-pairs within a group already known to be connected need no check: first every set is compared
-with a member of the largest group in its prefix lists, in turns for as long as
-that links one set in a hundred, and then all pairs still in different groups are compared.
+A group of many near copies would form all its pairs in step 4. To find the groups, pairs within
+one already known to be connected need no check: first every set is compared with a member of the
+largest group in its prefix lists, in turns for as long as that links one set in a hundred, and
+then all pairs still in different groups are compared.
+
+No link leaves its group, so the links of each text are counted afterwards, by comparing every two
+sets of a group once. Blocks of sets are compared as matrices and only sums are kept, so the pairs
+of a large group are never written out.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ from layercake.llm.spans import SPACED, mix, portions, spans, windows
 from layercake.session import materialize
 
 FLUSH = 2_000_000  # n-grams gathered in a task before they are dealt out
+BLOCK = 2048  # sets of a large group that are compared with as many others in one step
+WIDTH = 2048  # n-grams per matrix in such a step
 WORDS = 8  # 64-bit words of parity bits that bound the difference of two sets
 _PACKED = "bucket int, grams binary, keys binary, sizes binary, counts binary"
 
@@ -218,20 +224,95 @@ def linked_sets(sets: DataFrame, share: Fraction) -> DataFrame:
     return joined(_verified(pairs, sets, share))
 
 
-def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, similarity: str = "0.75") -> DataFrame:
+def _overlaps(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """The number of n-grams that each set of ``x`` shares with each set of ``y``."""
+    grams = [np.concatenate(side) for side in (x, y)]
+    both = np.intersect1d(*grams)
+    total = np.zeros((len(x), len(y)), np.int64)
+    if not len(both):
+        return total
+    rows, places = [], []
+    for side, own in zip((x, y), grams, strict=True):
+        at = np.minimum(np.searchsorted(both, own), len(both) - 1)
+        shared = both[at] == own
+        order = np.argsort(at[shared], kind="stable")
+        rows.append(np.repeat(np.arange(len(side)), [len(g) for g in side])[shared][order])
+        places.append(at[shared][order])
+    uses = [np.bincount(p, minlength=len(both)) for p in places]
+    common = uses[0] * uses[1] * 64 >= total.size  # a matrix is faster for these, a list of pairs for the others
+    number = np.cumsum(common) - 1
+    kept = [common[p] for p in places]
+    for first in range(0, int(common.sum()), WIDTH):
+        held = []
+        for side, r, p, k in zip((x, y), rows, places, kept, strict=True):
+            a, b = np.searchsorted(number[p[k]], [first, first + WIDTH])
+            held.append(np.zeros((len(side), WIDTH), np.float32))
+            held[-1][r[k][a:b], number[p[k]][a:b] - first] = 1
+        total += (held[0] @ held[1].T).astype(np.int64)
+    left, where = rows[0][~kept[0]], places[0][~kept[0]]
+    starts, many = np.cumsum(uses[1]) - uses[1], uses[1][where]
+    ends = np.cumsum(many)
+    cuts = np.r_[0, np.searchsorted(ends, np.arange(FLUSH, ends[-1], FLUSH)), len(left)] if len(left) else [0]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        inner = np.arange(many[a:b].sum()) - np.repeat(ends[a:b] - many[a:b] - (ends[a] - many[a] if b > a else 0), many[a:b])
+        right = rows[1][np.repeat(starts[where[a:b]], many[a:b]) + inner]
+        total += np.bincount(np.repeat(left[a:b], many[a:b]) * len(y) + right, minlength=total.size).reshape(total.shape)
+    return total
+
+
+def linked_copies(sets: DataFrame, labels: DataFrame, copies: DataFrame, share: Fraction) -> DataFrame:
+    """Count the texts that each set is linked to: key and ``linked``, for the sets that have links.
+
+    ``labels`` are those of ``linked_sets``; ``copies`` holds the number of texts of each key.
+    """
+    buckets = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def counted(part: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (_, low, high), own in part.groupby(["label", "low", "high"], sort=False):
+            x, y = (own[own["block"] == block] for block in (low, high))
+            if len(x) and len(y):
+                sizes = x["n"].to_numpy()[:, None] + y["n"].to_numpy()
+                linked = _overlaps(list(x["grams"]), list(y["grams"])) * (share.numerator + share.denominator) >= sizes * share.numerator
+                if low == high:
+                    np.fill_diagonal(linked, False)
+                else:
+                    out.append((y["key"].to_numpy(), x["copies"].to_numpy() @ linked))
+                out.append((x["key"].to_numpy(), linked @ y["copies"].to_numpy()))
+        keys, sums = (np.concatenate([np.zeros(0, np.int64), *c]) for c in (zip(*out, strict=True) if out else ((), ())))
+        return pd.DataFrame({"key": keys, "linked": sums})
+
+    groups = labels.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    members = (labels.join(groups, "label").join(copies.select("key", "copies"), "key").join(sets.select("key", "n", "grams"), "key")
+               .withColumn("block", F.pmod(F.xxhash64("key"), "blocks")))
+    steps = (members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+             .withColumn("step", F.when(F.col("blocks") == 1, F.pmod("label", F.lit(buckets))).otherwise(F.xxhash64("label", "low", "high"))))
+    return (steps.select("step", "label", "low", "high", "block", "key", "n", "copies", "grams").groupBy("step")
+            .applyInPandas(counted, "key long, linked long").groupBy("key").agg(F.sum("linked").alias("linked")))
+
+
+def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, similarity: str = "0.75",
+                     with_links: bool = True) -> DataFrame:
     """Group texts connected by a Jaccard similarity of word n-grams of at least ``similarity``.
 
     A-Z count as a-z; words are parted by ASCII white space; a text of fewer than n words is
-    one n-gram. Returns one row per input row: id_col, ``n_shingles`` (size of its set) and
-    ``component_id`` (smallest id it is connected to, itself included). A null, empty or blank
-    text has size 0 and its own id. Repeated rows and ids come back as often as they go in; a
-    row without an id takes part, and its group's smallest id ignores it. Other columns of
-    ``docs`` are not read, whatever their names.
+    one n-gram. Returns one row per input row: id_col, ``n_shingles`` (size of its set),
+    ``component_id`` (smallest id it is connected to, itself included) and, if ``with_links``,
+    ``links`` (number of other rows whose text is that similar to its own). A null, empty or
+    blank text has size 0, its own id and no links. Repeated rows and ids come back as often as
+    they go in; a row without an id takes part, and its group's smallest id ignores it. Other
+    columns of ``docs`` are not read, whatever their names.
     """
     share = Fraction(similarity)
     rows = materialize(set_keys(docs, id_col, text_col, n))
     sets = materialize(prefix_sets(docs, text_col, n, share))
-    grouped = rows.join(linked_sets(sets, share), "key", "left").select("id", "n", F.coalesce("label", "key").alias("label"))
-    lowest = grouped.where("n > 0").groupBy("label").agg(F.min("id").alias("low"))
-    return grouped.join(lowest, "label", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("low")).otherwise(F.col("id")).alias("component_id"))
+    labels = linked_sets(sets, share)
+    copies = stored(rows.where("n > 0").groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
+    grouped = copies.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    found = grouped.join(grouped.groupBy("label").agg(F.min("first").alias("low")), "label")
+    if with_links:
+        found = found.join(stored(linked_copies(sets, labels, copies, share)), "key", "left")
+    links = [F.coalesce(F.col("copies") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).alias("links")] * with_links
+    return rows.join(found.drop("label", "first"), "key", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("low")).otherwise(F.col("id")).alias("component_id"), *links)

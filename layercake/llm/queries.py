@@ -25,7 +25,7 @@ def _tokenizer(name: str) -> str:
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with the group of near copies that each belongs to."""
+    """Documents with the group of near copies that each belongs to and its number of links."""
     return ngram_join.near_copy_groups(_table(spark, folder, "documents"))
 
 

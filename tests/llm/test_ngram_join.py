@@ -1,10 +1,13 @@
-"""Near-copy groups against a comparison of all pairs. All texts are made up for these tests."""
+"""Near-copy groups and links against a comparison of all pairs. All texts are made up for these tests."""
 
 from __future__ import annotations
 
 import random
 import re
 
+import numpy as np
+
+from layercake.llm import ngram_join
 from layercake.llm.ngram_join import near_copy_groups
 
 
@@ -13,15 +16,16 @@ def brute(rows):
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} if words else set())
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i in range(len(rows)):
         for j in range(i):
             both = len(sets[i] & sets[j])
-            if both and 100 * both >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            if both and 100 * both >= 75 * len(sets[i] | sets[j]):
+                links[i], links[j] = links[i] + 1, links[j] + 1
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     low = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in set(group)}
-    return sorted((rows[i][0], len(sets[i]), low[group[i]]) for i in range(len(rows)))
+    return sorted((rows[i][0], len(sets[i]), low[group[i]], links[i]) for i in range(len(rows)))
 
 
 def made_rows():
@@ -42,7 +46,23 @@ def test_groups_equal_all_pairs(spark):
     docs = spark.createDataFrame([(a, b, 1, "x") for a, b in rows], "doc_id long, text string, key int, label string")
     got = sorted(tuple(r) for r in near_copy_groups(docs.repartition(3)).collect())
     assert got == brute(rows)
-    assert len({c for _, n, c in got if n > 50}) < sum(n > 50 for _, n, _ in got)
+    assert len({c for _, n, c, _ in got if n > 50}) < sum(n > 50 for _, n, _, _ in got)
+
+
+def test_links_within_groups_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 3)
+    rows = made_rows()
+    got = sorted(tuple(r) for r in near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == brute(rows)
+    assert max(links for *_, links in got) > 3
+
+
+def test_overlaps_of_rare_and_common_ngrams(monkeypatch):
+    monkeypatch.setattr(ngram_join, "WIDTH", 4)
+    monkeypatch.setattr(ngram_join, "FLUSH", 50)
+    rnd = random.Random(5)
+    sides = [[np.array(sorted({*rnd.sample(range(9), 5), *rnd.sample(range(10, 4000), 60)})) for _ in range(size)] for size in (90, 70)]
+    assert ngram_join._overlaps(*sides).tolist() == [[len({*a} & {*b}) for b in sides[1]] for a in sides[0]]
 
 
 def test_empty_table(spark):
