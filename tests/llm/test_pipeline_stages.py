@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import zlib
+
+import numpy as np
 
 import corpus_pipeline
 
@@ -33,4 +36,6 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, folder):
     assert passage in lines_left[204] and passage not in lines_left[205] and 201 not in lines_left
     assert 200 not in groups_left and 0 in groups_left
     assert item not in last[202] and 203 not in last and all(last[i] == clean[i] for i in range(120))
-    assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(last)
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert {r.doc_id for r in pieces} == set(last)
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in pieces)
