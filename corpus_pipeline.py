@@ -37,9 +37,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id in every group of near copies."""
-    groups = ngram_join.near_copy_groups(docs, with_links=False)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near copies: that of the smallest id, or one without an id if none has any.
+
+    Ids may repeat or be missing, so rows are told apart by id and text; equal ones count as one document.
+    """
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = ngram_join.near_copy_groups(keyed, "row_key", with_links=False)
+    copies = groups.where("row_key <> component_id").select("row_key").distinct()
+    return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,3 +39,15 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in pieces} == set(last)
     assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in pieces)
+
+
+def test_one_row_stays_of_near_copies_with_repeated_and_missing_ids(spark, folder):
+    rnd = random.Random(8)
+    words = lambda: [rnd.choice("klmnprst") + rnd.choice("aeiou") + rnd.choice("klmnprst") + rnd.choice("aeiou") for _ in range(80)]
+    first, second, third = words(), words(), words()
+    near = lambda text, at: " ".join([*text[:at], "changed", *text[at + 1 :]])
+    first, second, third, *copies = *map(" ".join, (first, second, third)), near(first, 20), near(first, 40), near(first, 60), near(third, 30)
+    rows = [(1, first), (1, first), (None, copies[0]), (None, copies[1]), (5, copies[2]), (5, second), (None, third), (None, third), (None, copies[3]), (7, None)]
+    left = [tuple(r) for r in corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()]
+    assert len(left) == 4 and {(1, first), (5, second), (7, None)} < set(left)
+    assert [text in (third, copies[3]) for i, text in left if i is None] == [True]
