@@ -126,13 +126,16 @@ class ToxicityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -500, 500)))
 
 
-def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a little shrinkage so that it always converges."""
+def _fit_weights(features: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Logistic regression on rows that stand for ``counts`` texts each, by Newton's method.
+
+    A little shrinkage makes it always converge.
+    """
     weights = np.zeros(features.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (p - toxic) + 1e-2 * weights
-        weights -= np.linalg.solve((features * (p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(len(weights)), slope)
+        slope = features.T @ (counts * (p - toxic)) + 1e-2 * weights
+        weights -= np.linalg.solve((features * (counts * p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(len(weights)), slope)
     return weights
 
 
@@ -178,8 +181,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
 
     seen = rows.where(held).mapInArrow(measure, "a double, b double, c double, toxic long").groupBy(
         F.round("a", 2).alias("a"), F.round("b", 2).alias("b"), "c", "toxic").agg(F.count("*").alias("n")).toPandas()
-    seen = seen.loc[seen.index.repeat(seen["n"].clip(upper=10**6))]
-    return raw._replace(weights=_fit_weights(seen[["a", "b", "c"]].to_numpy(float).reshape(-1, 3), seen["toxic"].to_numpy(float)))
+    return raw._replace(weights=_fit_weights(
+        seen[["a", "b", "c"]].to_numpy(float).reshape(-1, 3), seen["toxic"].to_numpy(float), seen["n"].to_numpy(float)))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from layercake.llm.toxicity import fit, kneser_ney, score
+from layercake.llm.toxicity import _fit_weights, fit, kneser_ney, score
 
 
 def made_texts(n, seed):
@@ -43,3 +43,8 @@ def test_probabilities_of_a_context_sum_to_one():
 def test_no_labels(spark):
     model = fit(spark.createDataFrame([], "text string, toxic int"))
     assert np.allclose(model.scores(pa.array(["a b", None])), 0.5)
+
+
+def test_every_text_of_a_large_group_counts():
+    weights = _fit_weights(np.ones((2, 1)), np.array([1.0, 0.0]), np.array([9e6, 1e6]))
+    assert np.allclose(weights, np.log(9), atol=1e-4)
