@@ -113,7 +113,7 @@ class ToxicityModel(NamedTuple):
         own = np.repeat(b, b - a)  # each word begins a passage
         begin = np.arange(a[0] if len(a) else 0, len(own) + (a[0] if len(a) else 0))
         end = np.minimum(begin + PASSAGE, own)
-        passages = np.r_[(sums[end] - sums[begin]) / PASSAGE, 0]
+        passages = np.r_[(sums[end] - sums[begin]) / PASSAGE, -np.inf]
         out = np.zeros((len(a), 3))
         some = b > a
         out[some, 0] = np.maximum.reduceat(passages, a[some])

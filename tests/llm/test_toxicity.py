@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from layercake.llm.toxicity import _fit_weights, fit, kneser_ney, score
+from layercake.llm.toxicity import ToxicityModel, _fit_weights, fit, kneser_ney, score
 
 
 def made_texts(n, seed):
@@ -48,3 +48,9 @@ def test_no_labels(spark):
 def test_every_text_of_a_large_group_counts():
     weights = _fit_weights(np.ones((2, 1)), np.array([1.0, 0.0]), np.array([9e6, 1e6]))
     assert np.allclose(weights, np.log(9), atol=1e-4)
+
+
+def test_equal_texts_score_alike_wherever_they_stand(monkeypatch):
+    monkeypatch.setattr(ToxicityModel, "word_scores", lambda self, found: np.full(len(found.hashes), -1.0))
+    found = ToxicityModel([], np.zeros(3)).features(pa.array(["one two", "", "one two"]))
+    assert found[0, 0] < 0 and found[0].tolist() == found[2].tolist()
