@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm import decontamination, line_dedup, ngram_join, packing, sharding, token_files, toxicity, url_filter, vector_search, warc
+from layercake.llm import decontamination, fill_in_middle, line_dedup, ngram_join, packing, sharding, token_files, toxicity, trie_bpe, url_filter, vector_search, warc
 from layercake.session import run_dir
 
 
@@ -88,3 +88,18 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     captures = warc.look_up(archive, pages.select("url"))
     return warc.read_captures(captures).select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the number and a digest of their token ids, and a digest of the text decoded from them."""
+    path = _tokenizer("byte_bpe_50k.json")
+    encoded = _table(spark, folder, "documents").select("doc_id", trie_bpe.encode("text", path).alias("ids"))
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(trie_bpe.decode("ids", path), 256).alias("decoded_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their cuts for fill-in-the-middle training and digests of the new text and of the one restored from it."""
+    cut = _table(spark, folder, "documents").select("doc_id", fill_in_middle.fill_in_middle("text", "doc_id").alias("cut")).select("doc_id", "cut.*")
+    return cut.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored("text", "form"), 256).alias("restored_sha256"))

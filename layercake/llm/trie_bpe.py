@@ -211,7 +211,8 @@ def encode(text: Column | str, tokenizer: str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         return pa.array(text_encoder(tokenizer)(texts.to_pylist()), pa.binary())
 
-    return ids(text)
+    # Called so, Spark encodes once however often the column is used.
+    return ids.asNondeterministic()(text)
 
 
 @lru_cache(2)
