@@ -31,7 +31,7 @@ SETTLED = re.compile("[%s]*" % "".join(f"{chr(first)}-{chr(last)}" for first, la
 #: A place between two words, whatever surrounds it.
 GAP = re.compile(r"(?<=[^\s]) (?=[^\s])")
 #: Characters of text encoded at a time, and words kept from one portion to the next.
-PORTION, KEPT = 4_000_000, 500_000
+PORTION, KEPT = 1_000_000, 200_000
 
 
 def byte_of_char() -> dict[str, int]:
@@ -110,7 +110,7 @@ def word_encoder(vocabulary: Vocabulary) -> Callable[[Iterable[bytes]], dict[byt
     # By the three bytes that end a prefix: the sizes that its last token can have, longest first.
     longest_first = {end: tuple(sorted(x | {2, 1}, reverse=True)) for end, x in sizes.items()}
 
-    @lru_cache(1 << 19)
+    @lru_cache(1 << 18)
     def apart(a: int, b: int) -> bool:
         return vocabulary.first_merge_across(a, b) is None
 
@@ -141,14 +141,14 @@ def word_encoder(vocabulary: Vocabulary) -> Callable[[Iterable[bytes]], dict[byt
 
 
 @lru_cache(2)
-def text_encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
+def text_encoder(path: str) -> Callable[[Iterable[str | None]], list[bytearray]]:
     """A function from texts to the packed ids of each, for the tokenizer in ``path``."""
     import regex
-    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     vocabulary = Vocabulary(path)
     encode_words = word_encoder(vocabulary)
-    split, splitter = regex.compile(WORDS).findall, Tokenizer.from_file(path).pre_tokenizer
+    split, splitter = regex.compile(WORDS).findall, ByteLevel(add_prefix_space=False)
     special = re.compile("|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) or "(?!)")
     known: dict[str, bytes] = {}
 
@@ -179,13 +179,15 @@ def text_encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
             yield text[at:end], array("I", [vocabulary.added[stop[0]]]).tobytes() if stop else b""
             at = stop.end() if stop else end
 
-    def encode(texts: list[str | None]) -> list[bytes]:
-        found: list[list[bytes]] = [[] for _ in texts]
+    def encode(texts: Iterable[str | None]) -> list[bytearray]:
+        found: list[bytearray] = []
         waiting, size = [], 0
 
         def finish() -> None:
             for (row, _, special_id), ids in zip(waiting, encode_portion([part for _, part, _ in waiting]), strict=True):
-                found[row] += ids, special_id
+                if row == len(found):
+                    found.append(bytearray())
+                found[row] += ids + special_id
             waiting.clear()
 
         for row, text in enumerate(texts):
@@ -196,7 +198,7 @@ def text_encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
                     finish()
                     size = 0
         finish()
-        return list(map(b"".join, found))
+        return found
 
     return encode
 
@@ -209,7 +211,7 @@ def encode(text: Column | str, tokenizer: str) -> Column:
     """
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(text_encoder(tokenizer)(texts.to_pylist()), pa.binary())
+        return pa.array(text_encoder(tokenizer)(text.as_py() for text in texts), pa.binary())
 
     # Called so, Spark encodes once however often the column is used.
     return ids.asNondeterministic()(text)
@@ -234,6 +236,6 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
     """
     @F.arrow_udf("string")
     def texts(packed: pa.Array) -> pa.Array:
-        return pa.array(map(ids_decoder(tokenizer), packed.to_pylist()), pa.string())
+        return pa.array((ids_decoder(tokenizer)(ids.as_py()) for ids in packed), pa.string())
 
     return texts(ids)
