@@ -23,6 +23,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from layercake.operators.lookup import bounded_broadcast
 from layercake.sources.tables import (
     Table,
     clear_partitions,
@@ -84,7 +85,45 @@ def merge_summary(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return {k: int(row[k]) for k in ("source_rows", "updated", "inserted", "untouched")}
 
 
-def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bool = True) -> dict:
+def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], ignore: Sequence[str] = (), newest: str | None = None) -> DataFrame:
+    """Source rows that would change the target, with ``change``: ``inserted`` or ``updated``.
+
+    A row counts as changed if any column but ``ignore`` differs, nulls being equal. With ``newest``
+    a row is left out if the stored one has a greater value there. Both sides are unique on ``keys``.
+    """
+    keys, compared = list(keys), F.struct(*[c for c in source.columns if c not in ignore])
+    touched = bounded_broadcast(source.select(*keys).distinct(), MERGE_BROADCAST_KEYS)
+    stored = target.join(touched, keys, "left_semi").select(*keys, compared.alias("_stored"))
+    differs = ~compared.eqNullSafe(F.col("_stored"))
+    if newest:
+        differs &= F.col(newest) >= F.col(f"_stored.{newest}")
+    return (source.join(stored, keys, "left").where(F.col("_stored").isNull() | differs)
+            .select(*source.columns, F.when(F.col("_stored").isNull(), "inserted").otherwise("updated").alias("change")))
+
+
+def delete_rows(spark: SparkSession, table: Table, ids: dict[str, DataFrame]) -> tuple[int, int]:
+    """Delete every row whose value in one of the given columns is listed; (deleted, kept) rows.
+
+    ``ids`` maps a column of the table to a table with just that column. Nulls are never listed.
+    Only partitions that hold such rows are rewritten, so deleting again leaves every file as it is.
+    """
+    marked = table_scan(spark, table).withColumn("_gone", F.lit(False))
+    for column, listed in ids.items():
+        listed = bounded_broadcast(listed.select(column).where(F.col(column).isNotNull()).distinct()).withColumn("_listed", F.lit(True))
+        marked = marked.join(listed, column, "left").withColumn("_gone", F.col("_gone") | F.col("_listed").isNotNull()).drop("_listed")
+    part = F.col(table.partition_by) if table.partition_by else F.lit(0)
+    counts = marked.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.count_if("_gone").alias("gone")).collect()
+    touched = [r for r in counts if r["gone"]]
+    rest = [r["part"] for r in touched if r["gone"] < r["n"]]
+    if rest:
+        kept = marked.where(~F.col("_gone") & part.isin(rest)).drop("_gone")
+        (replace_partitions if table.partition_by else overwrite_table)(kept, table)
+    clear_partitions(spark, table, [r["part"] for r in touched if r["gone"] == r["n"]])
+    deleted = sum(r["gone"] for r in touched)
+    return deleted, sum(r["n"] for r in counts) - deleted
+
+
+def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bool = True, keep_later: bool = False) -> dict:
     """Create the table from ``source`` on first use, else upsert ``source`` into it.
 
     Returns ``source_rows``, ``updated``, ``inserted`` and the rewritten partitions.
@@ -95,6 +134,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
     causes no write, so merging the same rows again leaves every file as it is. One pass over
     the target's key and date columns finds the dates that hold source keys; only those are
     compared and merged. Just one row per date reaches the driver.
+
+    With ``keep_later`` a stored row stays if its partition date is later than that of the source
+    row, so batches may come in any order of dates.
     """
     keys = list(table.keys)
     source = source.select(*table.columns)
@@ -113,12 +155,12 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
     # the length of the merge instead of recomputing it.
     source = source.persist()
     try:
-        return _upsert_existing(spark, source, table, keys, check)
+        return _upsert_existing(spark, source, table, keys, check, keep_later)
     finally:
         source.unpersist()
 
 
-def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys: list[str], check: bool) -> dict:
+def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys: list[str], check: bool, keep_later: bool) -> dict:
     target = table_scan(spark, table)
     if check:
         check_cardinality(target, source, keys)
@@ -139,6 +181,9 @@ def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys:
     hits = target.select(*keys, p).join(F.broadcast(src_keys) if n_src <= MERGE_BROADCAST_KEYS else src_keys, keys, "left_semi")
     hit_days = {r[0]: r[1] for r in hits.groupBy(p).agg(F.count(F.lit(1))).collect()}
     updated = sum(hit_days.values())
+    if keep_later and hit_days and src_days and max(hit_days) > min(src_days):
+        behind = source.join(hits.withColumnRenamed(p, "_stored"), keys).where(F.col("_stored") > F.col(p)).select(*keys)
+        return _upsert_existing(spark, source.join(behind, keys, "left_anti"), table, keys, False, False)
 
     whole = F.struct(*table.columns)
     stored = target.where(F.col(p).isin(list(hit_days.keys() & src_days.keys()))).select(*keys, p, whole.alias("_old"))

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.merge import upsert_table
 from layercake.operators.transforms import select_rename
 from layercake.plans import reports
+from layercake.plans.silver import checked
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
-from layercake.sources.tables import EmptyBatchError, Table, table_scan
+from layercake.sources.tables import EmptyBatchError, Table, guarded_write, overwrite_table, table_scan
 
 class NotReadyError(RuntimeError):
     """Silver is not ready for a gold refresh (orders missing, or an empty full load)."""
@@ -68,6 +69,18 @@ def upsert_fact(spark: SparkSession, wh: Warehouse, start: date | None = None, e
     return result
 
 
+def rebuild_fact(spark: SparkSession, wh: Warehouse, check: Column | None = None) -> int:
+    """Build the fact from silver anew and replace the old one; returns its rows.
+
+    The old fact stays as it is until the new one is complete, also if the build fails: because the
+    join is empty, or because ``check`` isn't true for a line.
+    """
+    lines = sales_lines(table_scan(spark, wh.silver_orders), table_scan(spark, wh.silver_items))
+    if check is not None:
+        lines = checked(lines, check, "order_id")
+    return guarded_write(lines, lambda df: overwrite_table(df, wh.fact_sales), on_empty="fail")
+
+
 def upsert_dimension(spark: SparkSession, source: DataFrame, dim: Table) -> dict:
     """Apply a projected dimension as a Type 1 upsert; an empty source changes nothing."""
     if source.isEmpty():

@@ -412,17 +412,17 @@ def late_arrivals_by_day(landed: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rows_by_file(raw_orders: DataFrame, file_col: str = "source_file") -> DataFrame:
+def duplicate_rows_by_file(raw_orders: DataFrame, file_col: str = "source_file", landed_col: str = "extracted_at") -> DataFrame:
     """Per landing file: rows, exact repeats inside it, and its rows also found in another file.
 
-    Rows compare on every column except the file name itself, nulls equal to nulls.
+    Within a file rows compare on every column, across files on all but the file name and the
+    landing time, which tell the delivery and not the order. Nulls equal nulls.
     """
-    content = [c for c in raw_orders.columns if c != file_col]
-    per_file_row = raw_orders.groupBy(file_col, *content).agg(F.count(F.lit(1)).alias("_n"))
-    files_per_row = per_file_row.groupBy(*content).agg(F.count(F.lit(1)).alias("_files"))
-    # Rows compare null-safe: join on a struct of the content, which is never null itself.
-    left = per_file_row.withColumn("_row", F.struct(*content)).select(file_col, "_n", "_row")
-    right = files_per_row.withColumn("_row", F.struct(*content)).select("_row", "_files")
+    content = [c for c in raw_orders.columns if c not in (file_col, landed_col)]
+    # A struct of the content is never null itself, so rows with nulls join too.
+    rows = raw_orders.select(file_col, landed_col, F.struct(*content).alias("_row"))
+    left = rows.groupBy(file_col, landed_col, "_row").agg(F.count(F.lit(1)).alias("_n"))
+    right = rows.select(file_col, "_row").distinct().groupBy("_row").agg(F.count(F.lit(1)).alias("_files"))
     joined = left.join(right, "_row")
     return joined.groupBy(file_col).agg(
         F.sum("_n").alias("n_rows"),

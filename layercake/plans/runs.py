@@ -11,16 +11,17 @@ every run covers the whole extracts.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layercake.operators.history import version_range
+from layercake.operators import change_log
+from layercake.operators.history import VERSION, version_range
 from layercake.operators.merge import upsert_table
 from layercake.operators.transforms import sorted_preview
-from layercake.plans import accounts, bronze, gold, replay, reports, silver
+from layercake.plans import accounts, bronze, erasure, gold, intake, replay, reports, silver
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.session import run_dir
 from layercake.sources.csv import malformed_lines
@@ -563,6 +564,46 @@ def fact_sales_date_range_refresh(spark, landing_dir):
     return table_scan(spark, wh.fact_sales).where(F.col(PURCHASE_DATE).between(F.lit(start), F.lit(end)))
 
 
+# ---------------------------------------------------------------- changes, deletion
+
+
+def incremental_star_refresh(spark, landing_dir, upto: datetime = datetime(2018, 6, 1)):
+    """Take in the rows landed until ``upto``, then all later ones; the fact lines that the second run changed."""
+    wh = _wh(spark, "incremental")
+    land = Landing(spark, landing_dir)
+    intake.take_in(spark, land.orders, land.items, wh, upto)
+    return intake.take_in(spark, land.orders, land.items, wh)
+
+
+def silver_orders_change_feed(spark, landing_dir, day: date = date(2017, 11, 26)):
+    """Backfill the days before ``day``, run it early and again when complete, backfill the rest; what each run changed."""
+    wh = _wh(spark, "change-feed")
+    orders = Landing(spark, landing_dir).orders
+    before, after = (date.fromordinal(day.toordinal() + n) for n in (-1, 1))
+    change_log.begin(spark, wh.silver_orders, wh.order_changes)
+    silver.backfill_orders(spark, orders, wh, ALL_DAYS[0], before)
+    for landed in (orders.where(F.col("extracted_at") < F.lit(date.fromordinal(day.toordinal() + 2)).cast("timestamp_ntz")), orders):
+        bronze.replace_orders_day(spark, landed, wh.bronze_orders, day)
+        silver.upsert_orders_day(spark, wh, day)
+    silver.backfill_orders(spark, orders, wh, after, ALL_DAYS[1])
+    return change_log.changes(spark, wh.silver_orders, wh.order_changes).select(
+        F.col(VERSION).alias("version"), "order_id", "change", "customer_id", "order_status", PURCHASE_DATE, "extracted_at")
+
+
+def erase_persons_from_all_layers(spark, landing_dir):
+    """Build all layers with kept history, then erase the person with the most customer ids; rows per table."""
+    wh = _wh(spark, "erasure")
+    land = Landing(spark, landing_dir)
+    silver.backfill_orders(spark, land.orders, wh, *ALL_DAYS, commit_history=True)
+    for which in ("items", "customers", "products"):
+        _refresh(spark, land, wh, which)
+    gold.upsert_fact(spark, wh)
+    gold.refresh_dimensions_gold(spark, wh)
+    ids = land.customers.groupBy("customer_unique_id").agg(F.countDistinct("customer_id").alias("n"))
+    person = ids.orderBy(F.desc("n"), "customer_unique_id").limit(1).select("customer_unique_id")
+    return erasure.erase_persons(spark, person, land.customers, land.orders, wh)
+
+
 # ---------------------------------------------------------------- account versions
 
 

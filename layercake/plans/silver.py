@@ -12,27 +12,32 @@ Rules shared by every Silver table:
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layercake.operators import history
+from layercake.operators import change_log, history
 from layercake.operators.dedup import drop_null_keys, latest_per_key
 from layercake.operators.merge import upsert_table
-from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
+from layercake.plans.warehouse import INGESTED_AT, PURCHASE_DATE, Warehouse
 from layercake.sources.tables import (
     Table,
     exists,
     guarded_write,
+    EmptyBatchError,
     overwrite_table,
     partition_scan,
     table_scan,
 )
 from layercake.plans import bronze
 
+log = logging.getLogger(__name__)
+
 ORDER_REQUIRED = ("order_id", "customer_id")
 
 #: One row per finished backfill chunk (inclusive day range).
@@ -73,6 +78,26 @@ def keeps_history(spark: SparkSession, wh: Warehouse, start: bool = False) -> bo
     return start
 
 
+def apply_orders(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> dict:
+    """Upsert order rows into silver orders; a stored row of a later purchase day stays.
+
+    Every job that writes silver orders comes through here, so days may be loaded in any order.
+    Once a change log was begun, the run is committed to it as one version.
+    """
+    if change_log.begun(spark, wh.order_changes):
+        return change_log.apply(spark, batch, wh.silver_orders, wh.order_changes, ignore=[INGESTED_AT], newest=PURCHASE_DATE)
+    return upsert_table(spark, batch, wh.silver_orders, keep_later=True)
+
+
+def upsert_landed(spark: SparkSession, wh: Warehouse, landed: DataFrame, commit_history: bool = False) -> dict:
+    """Upsert landed rows of any purchase days into silver orders, and keep each day's batch if a history is kept."""
+    kept = keeps_history(spark, wh, commit_history)
+    merged = apply_orders(spark, wh, latest_orders(landed))
+    if kept:
+        commit_orders(spark, wh, daily_batches(landed))
+    return merged
+
+
 def clean_latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with all keys present, reduced to the latest row per key."""
     return latest_per_key(drop_null_keys(df, keys), keys)
@@ -90,7 +115,7 @@ def upsert_orders_day(spark: SparkSession, wh: Warehouse, day: date, commit_hist
         return {"source_rows": 0, "updated": 0, "inserted": 0, "partitions": []}
     batch = latest_per_key(day_rows, ["order_id"])
     kept = keeps_history(spark, wh, commit_history)
-    result = upsert_table(spark, batch, wh.silver_orders)
+    result = apply_orders(spark, wh, batch)
     if kept:
         commit_orders(spark, wh, batch)
     return result
@@ -112,23 +137,28 @@ def backfill_orders(spark: SparkSession, orders: DataFrame, wh: Warehouse, start
     # The rows bronze just received, recomputed from the extract with the same load time
     # rather than listed and read back from hundreds of date folders.
     landed = bronze.orders_of_days(orders, start, end, at)
-    kept = keeps_history(spark, wh, commit_history)
-    merged = upsert_table(spark, latest_orders(landed), wh.silver_orders)
-    if kept:
-        commit_orders(spark, wh, daily_batches(landed))
+    merged = upsert_landed(spark, wh, landed, commit_history)
     return {"bronze_rows": n_bronze, **{k: merged[k] for k in ("source_rows", "updated", "inserted")}}
 
 
-def refresh_full(spark: SparkSession, source: Table, target: Table) -> int:
+def refresh_full(spark: SparkSession, source: Table, target: Table, check: Column | None = None) -> int:
     """Clean a bronze full load on the target's keys and replace the silver table.
 
-    An empty cleaned result fails the run (:class:`EmptyBatchError`) and leaves the
-    previous silver table as it was.
+    An empty cleaned result fails the run (:class:`EmptyBatchError`), and so does a row for which
+    ``check`` isn't true; both leave the previous silver table as it was.
     """
     rows = table_scan(spark, source)
     keyed = drop_null_keys(rows, target.keys)
-    return guarded_write(latest_per_key(keyed, target.keys), lambda df: overwrite_table(df, target),
-                         on_empty="fail", probe=keyed)
+    latest = latest_per_key(keyed, target.keys)
+    if check is not None:
+        latest = checked(latest, check, target.keys[0])
+    return guarded_write(latest, lambda df: overwrite_table(df, target), on_empty="fail", probe=keyed)
+
+
+def checked(rows: DataFrame, check: Column, column: str) -> DataFrame:
+    """The rows unchanged; reading ``column`` of one for which ``check`` isn't true raises an error."""
+    broken = F.raise_error(F.concat(F.lit(f"row check failed for {column} "), F.coalesce(F.col(column).cast("string"), F.lit("null"))))
+    return rows.withColumn(column, F.when(check, F.col(column)).otherwise(broken.cast(rows.schema[column].dataType)))
 
 
 def resumable_backfill(spark: SparkSession, orders: DataFrame, wh: Warehouse, start: date, end: date,
@@ -155,10 +185,7 @@ def resumable_backfill(spark: SparkSession, orders: DataFrame, wh: Warehouse, st
             after_bronze(day, last)
         landed = table_scan(spark, wh.bronze_orders).where(F.col(PURCHASE_DATE).between(F.lit(day), F.lit(last)))
         if not landed.isEmpty():
-            kept = keeps_history(spark, wh)
-            upsert_table(spark, latest_orders(landed), wh.silver_orders)
-            if kept:
-                commit_orders(spark, wh, daily_batches(landed))
+            upsert_landed(spark, wh, landed)
         (spark.createDataFrame([(day, last)], PROGRESS)
          .write.mode("append").parquet(wh.backfill_progress))
         ran.append((day, last))
@@ -187,7 +214,7 @@ FULL_LOADS = {
 }
 
 
-def refresh_full_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, which: str) -> tuple[int, int]:
+def refresh_full_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, which: str, check: Column | None = None) -> tuple[int, int]:
     """Land one full extract in bronze and refresh its silver table; (bronze rows, silver rows).
 
     An empty extract is skipped (0 bronze rows): both tables keep their previous load, if any,
@@ -196,7 +223,7 @@ def refresh_full_load(spark: SparkSession, extract: DataFrame, wh: Warehouse, wh
     _, b, s = FULL_LOADS[which]
     n_bronze = bronze.ingest_full(spark, extract, getattr(wh, b))
     silver = getattr(wh, s)
-    n_silver = refresh_full(spark, getattr(wh, b), silver) if n_bronze else table_scan(spark, silver).count()
+    n_silver = refresh_full(spark, getattr(wh, b), silver, check) if n_bronze else table_scan(spark, silver).count()
     return n_bronze, n_silver
 
 
@@ -204,3 +231,24 @@ def refresh_full_loads(spark: SparkSession, extracts: dict[str, DataFrame], wh:
     """Refresh every given full-load extract, then report bronze and silver rows per table."""
     rows = [(name, *refresh_full_load(spark, df, wh, name)) for name, df in extracts.items()]
     return spark.createDataFrame(rows, "table_name string, bronze_rows bigint, silver_rows bigint")
+
+
+def refresh_each_full_load(spark: SparkSession, extracts: dict[str, DataFrame], wh: Warehouse, checks: dict[str, Column] | None = None) -> DataFrame:
+    """Refresh every given full-load extract even if others fail; report each table.
+
+    ``checks`` gives a condition that all silver rows of a table must meet while they are written.
+    Returns ``table_name``, ``renewed``, the rows that silver has now and the first line of the
+    ``error`` that stopped a table's refresh. Such a table keeps its previous rows in silver, and
+    running the refresh again renews it.
+    """
+    report = []
+    for name, extract in extracts.items():
+        error = None
+        try:
+            n_bronze, n_silver = refresh_full_load(spark, extract, wh, name, (checks or {}).get(name))
+        except (PySparkException, EmptyBatchError) as failure:
+            log.exception("the refresh of %s failed", name)
+            error, n_bronze = str(failure).partition("\n")[0], 0
+            n_silver = table_scan(spark, getattr(wh, FULL_LOADS[name][2])).count()
+        report.append((name, n_bronze > 0, n_silver, error))
+    return spark.createDataFrame(report, "table_name string, renewed boolean, silver_rows bigint, error string")

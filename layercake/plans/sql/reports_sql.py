@@ -249,9 +249,9 @@ WITH per_file_row AS (
   FROM landing_orders GROUP BY ALL),
 files_per_row AS (
   SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
-         order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date, extracted_at,
+         order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
          count(*) AS files
-  FROM per_file_row GROUP BY ALL)
+  FROM (SELECT DISTINCT * EXCLUDE (extracted_at, n) FROM per_file_row) GROUP BY ALL)
 SELECT p.source_file, sum(p.n) AS n_rows, sum(p.n) - count(*) AS repeated_rows,
        count(*) FILTER (WHERE f.files > 1) AS repeated_elsewhere
 FROM per_file_row p JOIN files_per_row f ON
@@ -262,7 +262,6 @@ FROM per_file_row p JOIN files_per_row f ON
   AND p.order_delivered_carrier_date IS NOT DISTINCT FROM f.order_delivered_carrier_date
   AND p.order_delivered_customer_date IS NOT DISTINCT FROM f.order_delivered_customer_date
   AND p.order_estimated_delivery_date IS NOT DISTINCT FROM f.order_estimated_delivery_date
-  AND p.extracted_at IS NOT DISTINCT FROM f.extracted_at
 GROUP BY p.source_file"""
 
 

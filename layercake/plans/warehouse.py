@@ -48,6 +48,10 @@ DIM_PRODUCTS = T.StructType([
 QUARANTINE_ORDERS = _with(landing.ORDERS, T.StructField("reject_reason", T.StringType()))
 
 
+#: One row when a run begins to take in the rows landed up to a time, and one when it is done.
+INTAKE = T.StructType([T.StructField("upto", T.TimestampNTZType()), T.StructField("done", T.BooleanType())])
+
+
 class Warehouse:
     """Bronze, Silver and Gold tables rooted at one folder (local path or shared storage)."""
 
@@ -71,4 +75,6 @@ class Warehouse:
         self.silver_orders_history = f"{r}/history/silver_orders"
         self.silver_orders_versions = Table(self.silver_orders_history, _with(ORDERS, T.StructField(VERSION, T.DateType())),
                                             ("order_id", VERSION), VERSION, "silver_orders_versions")
+        self.order_changes = f"{r}/history/silver_order_changes"
         self.backfill_progress = f"{r}/control/backfill_progress"
+        self.intake = Table(f"{r}/control/intake", INTAKE, (), None, "intake")

@@ -97,21 +97,32 @@ def _writer(df: DataFrame, table: Table):
 def overwrite_table(df: DataFrame, table: Table) -> None:
     """Full load: replace every row of the table.
 
-    Without a date partition the old rows stay readable until the new ones are complete, also
-    when the write fails, and ``df`` may read from the table. There an empty ``df`` replaces
-    nothing; use :func:`guarded_write` to report or refuse it.
+    The old rows stay readable until the new ones are complete, also when the write fails, and
+    ``df`` may read from the table. An empty ``df`` replaces nothing in a table without a date
+    partition; use :func:`guarded_write` to report or refuse it.
     """
     rows = conform(df, table)
     if table.partition_by:
-        _writer(rows, table).mode("overwrite").parquet(table.path)
+        p = table.partition_by
+        old = {r[0] for r in table_scan(df.sparkSession, table).select(p).distinct().collect()}  # one value per date
+        if old:
+            obs = Observation("replaced")
+            replace_partitions(rows.observe(obs, F.collect_set(p).alias("days")), table)
+            clear_partitions(df.sparkSession, table, sorted(old - set(obs.get["days"])))
+        else:
+            _writer(rows, table).mode("overwrite").parquet(table.path)
     else:
         (rows.withColumn(LOAD, F.lit(0)).write.partitionBy(LOAD)
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path))
 
 
 def append_partitioned(df: DataFrame, table: Table) -> None:
-    """Append rows under their date partitions; existing rows stay."""
-    _writer(conform(df, table), table).mode("append").parquet(table.path)
+    """Append rows under their date partitions, if the table has any; existing rows stay."""
+    rows = conform(df, table)
+    if table.partition_by:
+        _writer(rows, table).mode("append").parquet(table.path)
+    else:
+        rows.withColumn(LOAD, F.lit(0)).write.partitionBy(LOAD).mode("append").parquet(table.path)
 
 
 def replace_partitions(df: DataFrame, table: Table) -> None:
@@ -124,12 +135,12 @@ def replace_partitions(df: DataFrame, table: Table) -> None:
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path))
 
 
-def clear_partitions(spark: SparkSession, table: Table, days: Iterable[date]) -> None:
-    """Leave the given date partitions with no rows (a moved key emptied them)."""
+def clear_partitions(spark: SparkSession, table: Table, days: Iterable[date | int]) -> None:
+    """Leave the given partitions with no rows (a moved key emptied them)."""
     data_schema = T.StructType([f for f in table.schema.fields if f.name != table.partition_by])
     empty = spark.createDataFrame([], data_schema)
     for day in days:
-        empty.write.mode("overwrite").parquet(f"{table.path}/{table.partition_by}={day.isoformat()}")
+        empty.write.mode("overwrite").parquet(f"{table.path}/{table.partition_by or LOAD}={day}")
 
 
 def guarded_write(df: DataFrame, write, on_empty: str = "skip", probe: DataFrame | None = None) -> int:

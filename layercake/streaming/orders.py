@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layercake.functions.timestamps import parse_purchase_time
-from layercake.operators.merge import upsert_table
 from layercake.plans.bronze import land_orders
-from layercake.plans.silver import commit_orders, keeps_history, latest_orders
+from layercake.plans.silver import apply_orders, commit_orders, keeps_history, latest_orders
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.sources import landing
 from layercake.sources.tables import conform, table_scan
@@ -77,7 +76,7 @@ def upsert_later_rows(batch: DataFrame, wh: Warehouse) -> dict:
                 .where(F.col("_new") > F.col("_stored")).drop("_new", "_stored"))
         if keeps_history(spark, wh):  # first, since the upsert changes what counts as later
             commit_orders(spark, wh, later)
-        return upsert_table(spark, later, wh.silver_orders)
+        return apply_orders(spark, wh, later)
     finally:
         src.unpersist()
 
