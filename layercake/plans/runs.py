@@ -572,7 +572,8 @@ def incremental_star_refresh(spark, landing_dir, upto: datetime = datetime(2018,
     wh = _wh(spark, "incremental")
     land = Landing(spark, landing_dir)
     intake.take_in(spark, land.orders, land.items, wh, upto)
-    return intake.take_in(spark, land.orders, land.items, wh)
+    return intake.take_in(spark, land.orders, land.items, wh).select(
+        "order_id", "order_item_id", "change", "customer_id", "product_id", PURCHASE_DATE, "item_value", "freight_value")
 
 
 def silver_orders_change_feed(spark, landing_dir, day: date = date(2017, 11, 26)):
