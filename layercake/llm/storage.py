@@ -15,9 +15,13 @@ def stored(df: DataFrame, label: str = "step") -> DataFrame:
 
     Cuts the lineage as a checkpoint does. Unlike one it also tells the planner the true size,
     which a loop of joins needs: estimates multiply from turn to turn otherwise.
+
+    Then the driver collects its garbage. Executors keep the shuffle files of finished steps, and the
+    driver their plans and compiled code, until it does, which can take half an hour by itself.
     """
     path = run_dir(df.sparkSession, label)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
