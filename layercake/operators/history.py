@@ -3,7 +3,8 @@
 Every commit appends its upsert batch (one row per key) to a history table partitioned
 by ``_version``. The table as of version ``v`` is then the latest batch row of each key
 among versions ``<= v``. A commit never rewrites an earlier version's files, so the answer
-for ``v`` cannot change when later versions are committed.
+for ``v`` cannot change when later versions are committed. Trimming folds the oldest versions
+into one full copy, from which later ones are read.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from layercake.operators.dedup import latest_per_key
 from layercake.operators.merge import merge_rows
-from layercake.sources.tables import Table, exists, replace_partitions, table_scan
+from layercake.sources.tables import Table, clear_partitions, exists, replace_partitions, table_scan
 
 VERSION = "_version"
 
@@ -53,6 +54,22 @@ def merge_versions(spark: SparkSession, batches: DataFrame, table: Table) -> Non
     replace_partitions(batches, table)
 
 
+def trim(spark: SparkSession, table: Table, first: Any) -> int:
+    """Drop all versions before ``first`` from storage; returns how many held rows.
+
+    Version ``first`` becomes a full copy of the table as it stood then, so it and every later
+    version read as before, while rows that none of them shows are gone. The copy is complete
+    before anything is dropped, so a trim that stops midway can be repeated.
+    """
+    rows = table_scan(spark, table)
+    dropped = [r[0] for r in rows.where(F.col(VERSION) < F.lit(first)).select(VERSION).distinct().collect()]  # one value per version
+    if dropped:
+        keys = [k for k in table.keys if k != VERSION]
+        replace_partitions(as_of(rows, keys, first).withColumn(VERSION, F.lit(first)), table)
+        clear_partitions(spark, table, dropped)
+    return len(dropped)
+
+
 def version_range(history: DataFrame) -> tuple[Any, Any]:
     """Smallest and greatest committed version (two values reach the driver)."""
     row = history.agg(F.min(VERSION).alias("lo"), F.max(VERSION).alias("hi")).first()

@@ -1,7 +1,8 @@
 """Keyed upsert ("when matched update all, when not matched insert all") over Parquet.
 
-Pure transforms (:func:`merge_rows`, :func:`merge_summary`) state the merge on DataFrames. :func:`upsert_table` persists it: on a date-partitioned
-table only the partitions that receive source rows or lose a moved key are rewritten.
+Pure transforms (:func:`merge_rows`, :func:`merge_summary`) state the merge on DataFrames.
+:func:`upsert_table` persists it: on a date-partitioned table only the partitions that receive
+changed rows or lose a moved key are rewritten, and likewise the key-hash parts of other tables.
 
 Merge contract:
 
@@ -28,6 +29,7 @@ from layercake.sources.tables import (
     Table,
     clear_partitions,
     exists,
+    in_parts,
     overwrite_table,
     replace_partitions,
     table_scan,
@@ -107,17 +109,17 @@ def delete_rows(spark: SparkSession, table: Table, ids: dict[str, DataFrame]) ->
     ``ids`` maps a column of the table to a table with just that column. Nulls are never listed.
     Only partitions that hold such rows are rewritten, so deleting again leaves every file as it is.
     """
+    table = table.stored()
     marked = table_scan(spark, table).withColumn("_gone", F.lit(False))
     for column, listed in ids.items():
         listed = bounded_broadcast(listed.select(column).where(F.col(column).isNotNull()).distinct()).withColumn("_listed", F.lit(True))
         marked = marked.join(listed, column, "left").withColumn("_gone", F.col("_gone") | F.col("_listed").isNotNull()).drop("_listed")
-    part = F.col(table.partition_by) if table.partition_by else F.lit(0)
+    part = F.col(table.partition_by)
     counts = marked.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.count_if("_gone").alias("gone")).collect()
     touched = [r for r in counts if r["gone"]]
     rest = [r["part"] for r in touched if r["gone"] < r["n"]]
     if rest:
-        kept = marked.where(~F.col("_gone") & part.isin(rest)).drop("_gone")
-        (replace_partitions if table.partition_by else overwrite_table)(kept, table)
+        replace_partitions(marked.where(~F.col("_gone") & part.isin(rest)), table)
     clear_partitions(spark, table, [r["part"] for r in touched if r["gone"] == r["n"]])
     deleted = sum(r["gone"] for r in touched)
     return deleted, sum(r["n"] for r in counts) - deleted
@@ -129,11 +131,11 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
     Returns ``source_rows``, ``updated``, ``inserted`` and the rewritten partitions.
     An empty source is a no-op.
 
-    On a partitioned table a merge rewrites the dates that receive a new or changed row and
-    those that a moved row leaves. A source row equal to the stored one counts as updated but
+    A merge rewrites the partitions that receive a new or changed row and those that a moved row
+    leaves: dates, or parts by key hash in a table without dates. A source row equal to the stored one counts as updated but
     causes no write, so merging the same rows again leaves every file as it is. One pass over
-    the target's key and date columns finds the dates that hold source keys; only those are
-    compared and merged. Just one row per date reaches the driver.
+    the target's key and partition columns finds the partitions that hold source keys; only those
+    are compared and merged. Just one row per partition reaches the driver.
 
     With ``keep_later`` a stored row stays if its partition date is later than that of the source
     row, so batches may come in any order of dates.
@@ -153,9 +155,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, table: Table, check: bo
 
     # The source is read several times (checks, affected dates, the merge): keep it for
     # the length of the merge instead of recomputing it.
-    source = source.persist()
+    source = in_parts(source, table).persist()
     try:
-        return _upsert_existing(spark, source, table, keys, check, keep_later)
+        return _upsert_existing(spark, source, table.stored(), keys, check, keep_later)
     finally:
         source.unpersist()
 
@@ -165,13 +167,6 @@ def _upsert_existing(spark: SparkSession, source: DataFrame, table: Table, keys:
     if check:
         check_cardinality(target, source, keys)
 
-    if not table.partition_by:
-        before, obs = target.count(), Observation("merged")
-        merged = merge_rows(target.withColumn("_new", F.lit(False)), source.withColumn("_new", F.lit(True)), keys)
-        overwrite_table(merged.observe(obs, F.count_if("_new").alias("given"), F.count_if(~F.col("_new")).alias("kept")), table)
-        updated = before - int(obs.get["kept"])
-        return {"source_rows": int(obs.get["given"]), "updated": updated, "inserted": int(obs.get["given"]) - updated, "partitions": []}
-
     p = table.partition_by
     src_days = {r[0]: r[1] for r in source.groupBy(p).agg(F.count(F.lit(1))).collect()}
     n_src = sum(src_days.values())

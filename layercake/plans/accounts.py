@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.operators import history
+from layercake.sources.tables import Table
 
 KEY = "account_id"
 COLUMNS = ("account_id", "name", "status")
@@ -37,6 +38,24 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_no")
 
 
+def trim_history(spark: SparkSession, path: str, keep: int = 10) -> int:
+    """Keep only the last ``keep`` versions of the account history; returns how many were dropped."""
+    hist = read_history(spark, path)
+    lo, hi = history.version_range(hist)
+    first = max(lo, hi - keep + 1)
+    return history.trim(spark, Table(path, hist.schema, (KEY,), history.VERSION, "accounts"), first)
+
+
+def status_counts(hist: DataFrame) -> DataFrame:
+    """Accounts of each status at every kept version, from one pass over the history."""
+    _, hi = history.version_range(hist)
+    following = F.lead(history.VERSION).over(Window.partitionBy(KEY).orderBy(history.VERSION))
+    held = hist.select("status", F.col(history.VERSION).alias("first"), (F.coalesce(following, F.lit(hi + 1)) - 1).alias("last"))
+    spans = held.groupBy("status", "first", "last").agg(F.count(F.lit(1)).alias("n"))
+    return (spans.select("status", "n", F.explode(F.sequence("first", "last")).alias("version"))
+            .groupBy("version", "status").agg(F.sum("n").alias("n_accounts")))
+
+
 def as_of(hist: DataFrame, version: int) -> DataFrame:
     """The account table at ``version``; an uncommitted version raises."""
     return history.as_of(hist, [KEY], version, strict_upper=True).select(*COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions.timestamps import purchase_date
 from layercake.operators.transforms import derive_date, filter_days
+from layercake.plans import loaded_days
 from layercake.plans.warehouse import INGESTED_AT, PURCHASE_DATE
 from layercake.sources.tables import (
     Table,
@@ -54,17 +55,15 @@ def ingest_orders_day(spark: SparkSession, orders: DataFrame, table: Table, day:
     """Append purchase day ``day`` to bronze orders; returns the rows appended.
 
     Running a day twice appends it twice (use :func:`replace_orders_day` to re-run one).
-    An empty day writes nothing and does not create the table.
+    An empty day writes nothing and does not create the table, but is recorded as loaded.
     """
-    batch = orders_of_days(orders, day, day, at)
-    return guarded_write(batch, lambda df: append_partitioned(df, table), on_empty="skip")
+    return ingest_orders_range(spark, orders, table, day, day, at)
 
 
 def replace_orders_day(spark: SparkSession, orders: DataFrame, table: Table, day: date,
                        at: datetime | None = None) -> int:
     """Land ``day`` so that it replaces that day's partition; other days stay untouched."""
-    batch = orders_of_days(orders, day, day, at)
-    return guarded_write(batch, lambda df: replace_partitions(df, table), on_empty="skip")
+    return ingest_orders_range(spark, orders, table, day, day, at, replace=True)
 
 
 def ingest_orders_range(spark: SparkSession, orders: DataFrame, table: Table, start: date, end: date,
@@ -73,11 +72,13 @@ def ingest_orders_range(spark: SparkSession, orders: DataFrame, table: Table, st
 
     Appends exactly what the daily job appends for each day of the range. With
     ``replace`` the days are written with dynamic partition overwrite instead, so a
-    repeated run lands each day once.
+    repeated run lands each day once. The range is recorded in :mod:`~layercake.plans.loaded_days`.
     """
     batch = orders_of_days(orders, start, end, at)
     write = replace_partitions if replace else append_partitioned
-    return guarded_write(batch, lambda df: write(df, table), on_empty="skip")
+    written = guarded_write(batch, lambda df: write(df, table), on_empty="skip")
+    loaded_days.note(spark, table, [(start, end)])
+    return written
 
 
 def ingest_full(spark: SparkSession, extract: DataFrame, table: Table, at: datetime | None = None) -> int:

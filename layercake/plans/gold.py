@@ -15,12 +15,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.operators.merge import upsert_table
+from layercake.operators.merge import changed_rows, upsert_table
 from layercake.operators.transforms import select_rename
-from layercake.plans import reports
+from layercake.plans import loaded_days, reports
 from layercake.plans.silver import checked
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
-from layercake.sources.tables import EmptyBatchError, Table, guarded_write, overwrite_table, table_scan
+from layercake.session import materialize
+from layercake.sources.tables import EmptyBatchError, Table, append_partitioned, guarded_write, overwrite_table, table_scan
 
 class NotReadyError(RuntimeError):
     """Silver is not ready for a gold refresh (orders missing, or an empty full load)."""
@@ -88,24 +89,36 @@ def upsert_dimension(spark: SparkSession, source: DataFrame, dim: Table) -> dict
     return upsert_table(spark, source, dim)
 
 
-def refresh_dimensions_gold(spark: SparkSession, wh: Warehouse) -> dict:
-    """Upsert both dimensions from the current silver customers and products."""
-    return {
-        "dim_customers": upsert_dimension(spark, customer_dimension(table_scan(spark, wh.silver_customers)),
-                                          wh.dim_customers),
-        "dim_products": upsert_dimension(spark, product_dimension(table_scan(spark, wh.silver_products)),
-                                         wh.dim_products),
-    }
+def refresh_dimensions_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Bring both dimensions up to date with silver; return the members that this changed.
+
+    One row per inserted or updated member: ``table_name``, ``member_id``, ``change`` and its city,
+    state and category now. Members are compared on the columns of the dimension alone, and only
+    the parts that hold changed ones are rewritten.
+    """
+    reports_of = []
+    for dim, silver_table, project in ((wh.dim_customers, wh.silver_customers, customer_dimension), (wh.dim_products, wh.silver_products, product_dimension)):
+        changed = materialize(changed_rows(table_scan(spark, dim), project(table_scan(spark, silver_table)), dim.keys))
+        upsert_dimension(spark, changed.drop("change"), dim)
+        values = [(F.col(c) if c in dim.columns else F.lit(None).cast("string")).alias(c) for c in ("city", "state", "category")]
+        reports_of.append(changed.select(F.lit(dim.name).alias("table_name"), F.col(dim.keys[0]).alias("member_id"), "change", *values))
+    return reports_of[0].unionByName(reports_of[1])
 
 
-def refresh_star(spark: SparkSession, wh: Warehouse) -> DataFrame:
+def refresh_star(spark: SparkSession, wh: Warehouse, since_last: bool = False) -> DataFrame:
     """Check readiness and non-empty silver, then build the fact and both dimensions.
 
     Fails before any gold write when a bronze day still has valid orders missing from
-    silver orders, or when a silver full-load table is empty. Returns the row count of
-    each gold table after the run.
+    silver orders, or when a silver full-load table is empty. With ``since_last`` only the days
+    that bronze runs have loaded since the last refresh are checked; streams and incremental
+    intakes don't record days, so leave it off beside them. Returns the row count of each gold
+    table after the run.
     """
-    ready = reports.layer_readiness(table_scan(spark, wh.bronze_orders), table_scan(spark, wh.silver_orders))
+    landed, run = table_scan(spark, wh.bronze_orders), loaded_days.last_run(spark, wh.bronze_orders)
+    if since_last:
+        checked_run = table_scan(spark, wh.star_checks).agg(F.max("run")).first()[0] or 0
+        landed = landed.where(loaded_days.loaded_after(spark, wh.bronze_orders, checked_run))
+    ready = reports.layer_readiness(landed, table_scan(spark, wh.silver_orders))
     if not ready.where(~F.col("ready")).isEmpty():
         raise NotReadyError("silver orders are not ready for every bronze day")
     for t in (wh.silver_items, wh.silver_customers, wh.silver_products):
@@ -113,5 +126,6 @@ def refresh_star(spark: SparkSession, wh: Warehouse) -> DataFrame:
             raise NotReadyError(f"{t.name} is empty")
     upsert_fact(spark, wh)
     refresh_dimensions_gold(spark, wh)
+    append_partitioned(spark.createDataFrame([(run,)], wh.star_checks.schema), wh.star_checks)
     counts = [(t.name, table_scan(spark, t).count()) for t in (wh.fact_sales, wh.dim_customers, wh.dim_products)]
     return spark.createDataFrame(counts, "table_name string, rows bigint")

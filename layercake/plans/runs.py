@@ -21,7 +21,7 @@ from layercake.operators import change_log
 from layercake.operators.history import VERSION, version_range
 from layercake.operators.merge import upsert_table
 from layercake.operators.transforms import sorted_preview
-from layercake.plans import accounts, bronze, erasure, gold, intake, replay, reports, silver
+from layercake.plans import accounts, bronze, erasure, gold, intake, loaded_days, replay, reports, silver
 from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
 from layercake.session import run_dir
 from layercake.sources.csv import malformed_lines
@@ -605,6 +605,30 @@ def erase_persons_from_all_layers(spark, landing_dir):
     return erasure.erase_persons(spark, person, land.customers, land.orders, wh)
 
 
+def orders_catchup_missed_days(spark, landing_dir, start: date = date(2017, 5, 1), end: date = date(2018, 8, 31)):
+    """Load all days but the Mondays, then those found missing; run, bronze and silver rows of each day."""
+    wh = _wh(spark, "catch-up")
+    orders = Landing(spark, landing_dir).orders
+    days = [date.fromordinal(n) for n in range(start.toordinal(), end.toordinal() + 1)]
+    silver.load_orders_days(spark, orders, wh, [d for d in days if d.weekday() != 0])
+    silver.catch_up_orders(spark, orders, wh, start, end)
+    rows = loaded_days.calendar(spark, wh.bronze_orders, start, end)
+    for table, name in ((wh.bronze_orders, "bronze_rows"), (wh.silver_orders, "silver_rows")):
+        rows = rows.join(table_scan(spark, table).groupBy(PURCHASE_DATE).agg(F.count(F.lit(1)).alias(name)), PURCHASE_DATE, "left")
+    return rows.na.fill(0, ["bronze_rows", "silver_rows"])
+
+
+def gold_dimensions_incremental_refresh(spark, landing_dir, upto: datetime = datetime(2018, 9, 1, 1)):
+    """Build both dimensions from the rows landed until ``upto``, then refresh them from all; the members changed."""
+    wh = _wh(spark, "dimension-changes")
+    land = Landing(spark, landing_dir)
+    for landed in (F.col("extracted_at") <= F.lit(upto).cast("timestamp_ntz"), F.lit(True)):
+        for which, extract in (("customers", land.customers), ("products", land.products)):
+            silver.refresh_full_load(spark, extract.where(landed), wh, which)
+        changed = gold.refresh_dimensions_gold(spark, wh)
+    return changed
+
+
 # ---------------------------------------------------------------- account versions
 
 
@@ -628,6 +652,14 @@ def account_as_of_version(spark, landing_dir):
     return accounts.as_of(hist, (lo + hi) // 2)
 
 
+def account_history_trim(spark, landing_dir, keep: int = 10):
+    """Trim the account history to its last versions; accounts per status at each of them."""
+    path = f"{run_dir(spark, 'accounts-trimmed')}/history"
+    accounts.commit_batches(Landing(spark, landing_dir).account_feed, path)
+    accounts.trim_history(spark, path, keep)
+    return accounts.status_counts(accounts.read_history(spark, path))
+
+
 def account_version_diff(spark, landing_dir):
     """Accounts inserted or changed between the middle and the latest version."""
     _, hist = _account_history(spark, landing_dir)

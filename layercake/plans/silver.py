@@ -32,9 +32,10 @@ from layercake.sources.tables import (
     EmptyBatchError,
     overwrite_table,
     partition_scan,
+    replace_partitions,
     table_scan,
 )
-from layercake.plans import bronze
+from layercake.plans import bronze, loaded_days
 
 log = logging.getLogger(__name__)
 
@@ -141,6 +142,30 @@ def backfill_orders(spark: SparkSession, orders: DataFrame, wh: Warehouse, start
     return {"bronze_rows": n_bronze, **{k: merged[k] for k in ("source_rows", "updated", "inserted")}}
 
 
+def load_orders_days(spark: SparkSession, orders: DataFrame, wh: Warehouse, days: Sequence[date]) -> int:
+    """Load the given purchase days into bronze and silver orders in one pass; returns the run's number.
+
+    The days replace what bronze held of them. They are recorded as loaded once silver has them
+    too, so a run that stops midway can be repeated.
+    """
+    landed = bronze.land_orders(orders, bronze.now()).where(F.col(PURCHASE_DATE).isin(list(days)))
+    if guarded_write(landed, lambda df: replace_partitions(df, wh.bronze_orders)):
+        upsert_landed(spark, wh, landed)
+    return loaded_days.note(spark, wh.bronze_orders, loaded_days.ranges_of(days))
+
+
+def catch_up_orders(spark: SparkSession, orders: DataFrame, wh: Warehouse, start: date, end: date) -> list[date]:
+    """Load those purchase days of ``start..end`` that no run has loaded yet; returns them.
+
+    A day that was run but had no orders isn't loaded again. Later days may be in silver already:
+    their rows stay.
+    """
+    days = loaded_days.missed(spark, wh.bronze_orders, start, end)
+    if days:
+        load_orders_days(spark, orders, wh, days)
+    return days
+
+
 def refresh_full(spark: SparkSession, source: Table, target: Table, check: Column | None = None) -> int:
     """Clean a bronze full load on the target's keys and replace the silver table.
 

@@ -480,3 +480,42 @@ SELECT * FROM fact
 WHERE date_trunc('month', purchase_date) = date_trunc('month', {_MIDDLE_DAY})"""
 
 RESTATEMENTS["fact_sales_date_range_refresh"] = FACT_SALES_OF_MIDDLE_MONTH
+
+#: Bronze and silver rows per purchase day from May 2017 to August 2018, with Mondays loaded by a second run.
+ORDERS_CATCHUP_MISSED_DAYS = "WITH " + _LANDED + ", span AS (SELECT * FROM landed WHERE purchase_date BETWEEN '2017-05-01' AND '2018-08-31'), " \
+    + _SILVER_ORDERS.replace("FROM landed WHERE", "FROM span WHERE") + """,
+days AS (SELECT CAST(unnest(generate_series(DATE '2017-05-01', DATE '2018-08-31', INTERVAL 1 DAY)) AS DATE) AS purchase_date)
+SELECT purchase_date, CASE WHEN dayofweek(purchase_date) = 1 THEN 2 ELSE 1 END AS run,
+       (SELECT count(*) FROM span s WHERE s.purchase_date = d.purchase_date) AS bronze_rows,
+       (SELECT count(*) FROM silver_orders s WHERE s.purchase_date = d.purchase_date) AS silver_rows
+FROM days d"""
+
+
+def _dimensions(name: str, upto: str) -> str:
+    """Members of both dimensions from the rows landed until a time, as a named subquery."""
+    customers, products = (x.split(" AS ", 1)[1].replace(" WHERE ", f" WHERE extracted_at <= {upto} AND ", 1) for x in (_SILVER_CUSTOMERS, _SILVER_PRODUCTS))
+    return f"""{name} AS (
+  SELECT 'dim_customers' AS table_name, customer_id AS member_id, customer_city AS city, customer_state AS state, NULL AS category FROM {customers}
+  UNION ALL SELECT 'dim_products', product_id, NULL, NULL, product_category_name FROM {products})"""
+
+
+#: Members of the dimensions that rows landed after 2018-09-01 01:00 insert or change.
+GOLD_DIMENSIONS_INCREMENTAL_REFRESH = f"""WITH {_dimensions("earlier", "TIMESTAMP '2018-09-01 01:00:00'")}, {_dimensions("later", "'infinity'")}
+SELECT n.table_name, n.member_id, CASE WHEN o.member_id IS NULL THEN 'inserted' ELSE 'updated' END AS change, n.city, n.state, n.category
+FROM later n LEFT JOIN earlier o USING (table_name, member_id)
+WHERE o.member_id IS NULL OR (n.city, n.state, n.category) IS DISTINCT FROM (o.city, o.state, o.category)"""
+
+#: Accounts per status at each of the last ten versions.
+ACCOUNT_HISTORY_TRIM = """
+WITH best AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_no, account_id ORDER BY changed_at DESC, status DESC NULLS LAST, name DESC NULLS LAST) AS rank
+  FROM account_status_feed),
+versions AS (SELECT unnest(range(greatest(0, max(batch_no) - 9), max(batch_no) + 1)) AS version FROM account_status_feed),
+held AS (
+  SELECT version, status, row_number() OVER (PARTITION BY version, account_id ORDER BY batch_no DESC) AS age
+  FROM versions JOIN best ON batch_no <= version WHERE rank = 1)
+SELECT CAST(version AS INTEGER) AS version, status, count(*) AS n_accounts FROM held WHERE age = 1 GROUP BY 1, 2"""
+
+RESTATEMENTS["orders_catchup_missed_days"] = ORDERS_CATCHUP_MISSED_DAYS
+RESTATEMENTS["gold_dimensions_incremental_refresh"] = GOLD_DIMENSIONS_INCREMENTAL_REFRESH
+RESTATEMENTS["account_history_trim"] = ACCOUNT_HISTORY_TRIM

@@ -52,10 +52,22 @@ QUARANTINE_ORDERS = _with(landing.ORDERS, T.StructField("reject_reason", T.Strin
 INTAKE = T.StructType([T.StructField("upto", T.TimestampNTZType()), T.StructField("done", T.BooleanType())])
 
 
+#: One row per range of purchase days that a bronze run loaded whole, days without orders included.
+#: Open ends are null; runs count from 1.
+LOADED_DAYS = T.StructType([T.StructField("first_day", T.DateType()), T.StructField("last_day", T.DateType()), T.StructField("run", T.IntegerType())])
+
+#: The last bronze run whose days a star refresh has checked.
+STAR_CHECKS = T.StructType([T.StructField("run", T.IntegerType())])
+
+
 class Warehouse:
-    """Bronze, Silver and Gold tables rooted at one folder (local path or shared storage)."""
+    """Bronze, Silver and Gold tables rooted at one folder (local path or shared storage).
+
+    ``dimension_parts`` is the number of parts by key hash of each dimension; a refresh rewrites
+    those that changed. Choose it so that a part holds a few hundred megabytes.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, dimension_parts: int = 16):
         self.root = root.rstrip("/")
         r = self.root
         self.bronze_orders = Table(f"{r}/bronze/orders", ORDERS, (), PURCHASE_DATE, "bronze_orders")
@@ -69,12 +81,13 @@ class Warehouse:
         self.fact_sales = Table(f"{r}/gold/fact_sales", FACT_SALES, ("order_id", "order_item_id"),
                                 PURCHASE_DATE, "fact_sales")
         self.dim_customers = Table(f"{r}/gold/dim_customers", DIM_CUSTOMERS, ("customer_id",), None,
-                                   "dim_customers")
-        self.dim_products = Table(f"{r}/gold/dim_products", DIM_PRODUCTS, ("product_id",), None, "dim_products")
+                                   "dim_customers", dimension_parts)
+        self.dim_products = Table(f"{r}/gold/dim_products", DIM_PRODUCTS, ("product_id",), None, "dim_products", dimension_parts)
         self.quarantine_orders = Table(f"{r}/quarantine/orders", QUARANTINE_ORDERS, (), None, "quarantine_orders")
         self.silver_orders_history = f"{r}/history/silver_orders"
         self.silver_orders_versions = Table(self.silver_orders_history, _with(ORDERS, T.StructField(VERSION, T.DateType())),
                                             ("order_id", VERSION), VERSION, "silver_orders_versions")
         self.order_changes = f"{r}/history/silver_order_changes"
         self.backfill_progress = f"{r}/control/backfill_progress"
+        self.star_checks = Table(f"{r}/control/star_checks", STAR_CHECKS, (), None, "star_checks")
         self.intake = Table(f"{r}/control/intake", INTAKE, (), None, "intake")

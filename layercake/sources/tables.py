@@ -7,18 +7,18 @@ jobs, never a stored constraint.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-#: The single partition of a table without a date partition. Spark stages a replaced partition
-#: and swaps it in when the job commits, so such a table keeps its old rows until then.
+#: The partition column of a table without a date partition: one value, or one per key hash. Spark
+#: stages a replaced partition and swaps it in when the job commits, so rows stay readable until then.
 LOAD = "_load"
 
 
@@ -28,13 +28,18 @@ class EmptyBatchError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table lives and how it is keyed and partitioned."""
+    """Where a table lives and how it is keyed and partitioned.
+
+    A table without a date partition may be split into ``parts`` by the hash of its key, so that a
+    merge rewrites only the parts that change. The number may change later: rows move when merged.
+    """
 
     path: str
     schema: T.StructType
     keys: tuple[str, ...] = ()
     partition_by: str | None = None
     name: str = field(default="")
+    parts: int = 1
 
     @property
     def columns(self) -> list[str]:
@@ -42,7 +47,13 @@ class Table:
 
     def at(self, path: str) -> "Table":
         """The same table description at another path."""
-        return Table(path, self.schema, self.keys, self.partition_by, self.name)
+        return replace(self, path=path)
+
+    def stored(self) -> "Table":
+        """The table with the partition column that its files lie under, which :func:`in_parts` fills."""
+        if self.partition_by:
+            return self
+        return replace(self, schema=T.StructType([*self.schema.fields, T.StructField(LOAD, T.IntegerType())]), partition_by=LOAD)
 
 
 def exists(spark: SparkSession, table: Table) -> bool:
@@ -86,47 +97,50 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
 
 
-def _writer(df: DataFrame, table: Table):
+def in_parts(df: DataFrame, table: Table) -> DataFrame:
+    """Rows of a table with the partition that each is written to."""
     if table.partition_by:
+        return df
+    part: Column = F.pmod(F.xxhash64(*table.keys), F.lit(table.parts)).cast("int") if table.parts > 1 else F.lit(0)
+    return df.withColumn(LOAD, part)
+
+
+def _writer(df: DataFrame, table: Table):
+    if table.partition_by != LOAD or table.parts > 1:
         # Rebalance on the partition column: adaptive execution then splits a large date
         # over several tasks and packs small dates together, so each date gets few files.
-        return df.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-    return df.write
+        df = df.hint("rebalance", table.partition_by)
+    return df.write.partitionBy(table.partition_by)
 
 
 def overwrite_table(df: DataFrame, table: Table) -> None:
     """Full load: replace every row of the table.
 
     The old rows stay readable until the new ones are complete, also when the write fails, and
-    ``df`` may read from the table. An empty ``df`` replaces nothing in a table without a date
+    ``df`` may read from the table. An empty ``df`` replaces nothing in a table of a single
     partition; use :func:`guarded_write` to report or refuse it.
     """
-    rows = conform(df, table)
-    if table.partition_by:
-        p = table.partition_by
-        old = {r[0] for r in table_scan(df.sparkSession, table).select(p).distinct().collect()}  # one value per date
-        if old:
-            obs = Observation("replaced")
-            replace_partitions(rows.observe(obs, F.collect_set(p).alias("days")), table)
-            clear_partitions(df.sparkSession, table, sorted(old - set(obs.get["days"])))
-        else:
-            _writer(rows, table).mode("overwrite").parquet(table.path)
+    rows, stored = in_parts(conform(df, table), table), table.stored()
+    if not table.partition_by and table.parts == 1:
+        _writer(rows, stored).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
+        return
+    p = stored.partition_by
+    old = {r[0] for r in table_scan(df.sparkSession, stored).select(p).distinct().collect()}  # one value per partition
+    if old:
+        obs = Observation("replaced")
+        replace_partitions(rows.observe(obs, F.collect_set(p).alias("parts")), stored)
+        clear_partitions(df.sparkSession, stored, sorted(old - set(obs.get["parts"])))
     else:
-        (rows.withColumn(LOAD, F.lit(0)).write.partitionBy(LOAD)
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path))
+        _writer(rows, stored).mode("overwrite").parquet(table.path)
 
 
 def append_partitioned(df: DataFrame, table: Table) -> None:
-    """Append rows under their date partitions, if the table has any; existing rows stay."""
-    rows = conform(df, table)
-    if table.partition_by:
-        _writer(rows, table).mode("append").parquet(table.path)
-    else:
-        rows.withColumn(LOAD, F.lit(0)).write.partitionBy(LOAD).mode("append").parquet(table.path)
+    """Append rows under their partitions; existing rows stay."""
+    _writer(in_parts(conform(df, table), table), table.stored()).mode("append").parquet(table.path)
 
 
 def replace_partitions(df: DataFrame, table: Table) -> None:
-    """Replace exactly the date partitions present in ``df``; others are untouched.
+    """Replace exactly the partitions present in ``df``; others are untouched.
 
     Uses dynamic partition overwrite, which stages the new files and swaps folders at
     commit, so ``df`` may itself read from the table.
@@ -140,7 +154,7 @@ def clear_partitions(spark: SparkSession, table: Table, days: Iterable[date | in
     data_schema = T.StructType([f for f in table.schema.fields if f.name != table.partition_by])
     empty = spark.createDataFrame([], data_schema)
     for day in days:
-        empty.write.mode("overwrite").parquet(f"{table.path}/{table.partition_by or LOAD}={day}")
+        empty.write.mode("overwrite").parquet(f"{table.path}/{table.partition_by}={day}")
 
 
 def guarded_write(df: DataFrame, write, on_empty: str = "skip", probe: DataFrame | None = None) -> int:
