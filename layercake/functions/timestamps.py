@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted purchase-time layout: date, a space or a "T", then the time of day.
 PURCHASE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+# The same with an optional fraction of up to six digits.
+TIME_PATTERN = PURCHASE_TIME_PATTERN[:-1] + r"(\.\d{1,6})?\z"
 
 
 # White space removed from both ends of text: space, tab, line feed, vertical tab, form
@@ -27,9 +29,18 @@ def parse_purchase_time(c: Column | str) -> Column:
     blanks and nulls included, gives null. The value is built from its parts, so the
     result never depends on the session time zone.
     """
+    return _read_time(c, PURCHASE_TIME_PATTERN)
+
+
+def parse_time(c: Column | str) -> Column:
+    """Like :func:`parse_purchase_time`, with an optional fraction of a second of up to six digits."""
+    return _read_time(c, TIME_PATTERN)
+
+
+def _read_time(c: Column | str, pattern: str) -> Column:
     text = strip_outer_space(c)
     # Once the layout is checked, every part sits at a fixed position.
-    part = [F.substring(text, start, length) for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    part = [F.substring(text, start, length) for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 9))]
     built = F.try_make_timestamp_ntz(
         part[0].try_cast("int"),
         part[1].try_cast("int"),
@@ -38,7 +49,7 @@ def parse_purchase_time(c: Column | str) -> Column:
         part[4].try_cast("int"),
         part[5].try_cast("decimal(8,6)"),
     )
-    return F.when(text.rlike(PURCHASE_TIME_PATTERN), built)
+    return F.when(text.rlike(pattern), built)
 
 
 def purchase_date(c: Column | str) -> Column:

@@ -10,6 +10,7 @@ every run covers the whole extracts.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -21,8 +22,8 @@ from layercake.operators import change_log
 from layercake.operators.history import VERSION, version_range
 from layercake.operators.merge import upsert_table
 from layercake.operators.transforms import sorted_preview
-from layercake.plans import accounts, bronze, erasure, gold, intake, loaded_days, replay, reports, silver
-from layercake.plans.warehouse import PURCHASE_DATE, Warehouse
+from layercake.plans import accounts, bronze, erasure, gold, intake, loaded_days, order_files, replay, reports, silver
+from layercake.plans.warehouse import INGESTED_AT, PURCHASE_DATE, Warehouse
 from layercake.session import run_dir
 from layercake.sources.csv import malformed_lines
 from layercake.sources.landing import ORDERS, Landing
@@ -80,6 +81,8 @@ def busiest_day(landed: DataFrame) -> date:
 
 
 #: An open day range: every purchase day.
+log = logging.getLogger(__name__)
+
 ALL_DAYS = (None, None)
 
 
@@ -325,6 +328,15 @@ def csv_malformed_rows_report(spark, landing_dir):
     return malformed_lines(spark.read.parquet(f"{landing_dir}/landing_order_csv.parquet"), T.StructType(times))
 
 
+def csv_orders_ingest_with_quarantine(spark, landing_dir):
+    """Take the lines of the order files into bronze or the quarantine; all lines as read back from both."""
+    wh = _wh(spark, "order-lines")
+    counts = order_files.ingest_order_lines(spark, spark.read.parquet(f"{landing_dir}/landing_order_csv.parquet"), wh)
+    log.info("order lines: %(accepted)d accepted, %(rejected)d rejected", counts)
+    accepted = table_scan(spark, wh.order_lines).drop(PURCHASE_DATE, INGESTED_AT)
+    return accepted.unionByName(table_scan(spark, wh.rejected_lines).drop("line"), allowMissingColumns=True)
+
+
 def landing_orders_validation(spark, landing_dir):
     """Split raw orders into accepted rows and a quarantine table; return all rows with reason."""
     wh = _wh(spark, "validation")

@@ -48,6 +48,23 @@ DIM_PRODUCTS = T.StructType([
 QUARANTINE_ORDERS = _with(landing.ORDERS, T.StructField("reject_reason", T.StringType()))
 
 
+#: Orders read from the lines of raw files, all five times typed, and the lines that were set aside.
+ORDER_LINES = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    *landing.ORDERS.fields[:3],
+    *[T.StructField(f.name, T.TimestampNTZType()) for f in landing.ORDERS.fields[3:8]],
+    _day,
+    _stamp,
+])
+REJECTED_LINES = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reject_reason", T.StringType()),
+])
+
+
 #: One row when a run begins to take in the rows landed up to a time, and one when it is done.
 INTAKE = T.StructType([T.StructField("upto", T.TimestampNTZType()), T.StructField("done", T.BooleanType())])
 
@@ -84,6 +101,8 @@ class Warehouse:
                                    "dim_customers", dimension_parts)
         self.dim_products = Table(f"{r}/gold/dim_products", DIM_PRODUCTS, ("product_id",), None, "dim_products", dimension_parts)
         self.quarantine_orders = Table(f"{r}/quarantine/orders", QUARANTINE_ORDERS, (), None, "quarantine_orders")
+        self.order_lines = Table(f"{r}/bronze/order_lines", ORDER_LINES, (), PURCHASE_DATE, "bronze_order_lines")
+        self.rejected_lines = Table(f"{r}/quarantine/order_lines", REJECTED_LINES, (), None, "quarantine_order_lines")
         self.silver_orders_history = f"{r}/history/silver_orders"
         self.silver_orders_versions = Table(self.silver_orders_history, _with(ORDERS, T.StructField(VERSION, T.DateType())),
                                             ("order_id", VERSION), VERSION, "silver_orders_versions")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,33 @@ def malformed_rows(spark: SparkSession, path: str | list[str], schema: T.StructT
     return bad.select("source_file", "record", reason.alias("reason"), fields.alias("n_fields"), "parsed")
 
 
+def _marked(line: Column) -> Column:
+    """The line with a mark for every quoted stretch; doubled quotes give several marks in a row."""
+    return F.regexp_replace(F.regexp_replace(line, "\u0001", " "), '"[^"]*"', "\u0001")
+
+
+def bad_quoting(line: Column) -> Column:
+    """Whether a quote is left open, or quotes don't enclose a whole field."""
+    return _marked(line).rlike('"|[^,\u0001]\u0001|\u0001[^,\u0001]')
+
+
+def split_line(line: Column) -> Column:
+    """The fields of one record as texts; an empty field is null, a quoted empty one is empty text.
+
+    For lines without :func:`bad_quoting`. Commas inside quotes are set aside while the line is split.
+    """
+    safe = F.replace(line, F.lit("\u0001"), F.lit("\u0001a"))
+    inside = lambda x, i: F.when(i % 2 == 1, F.replace(x, F.lit(","), F.lit("\u0001b"))).otherwise(x)
+    fields = F.split(F.array_join(F.transform(F.split(safe, '"', -1), inside), '"'), ",", -1)
+
+    def value(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.startswith('"'), inner).when(field != "", field)
+        return F.replace(F.replace(text, F.lit("\u0001b"), F.lit(",")), F.lit("\u0001a"), F.lit("\u0001"))
+
+    return F.transform(fields, value)
+
+
 def malformed_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
     """Lines of CSV files that are no sound record of ``schema``, with a ``reason``.
 
@@ -108,15 +135,14 @@ def malformed_lines(lines: DataFrame, schema: T.StructType, line_col: str = "lin
     lines and a carriage return at the end are sound. Other columns are kept.
     """
     line = F.rtrim(F.col(line_col), F.lit("\r"))
-    # Quoted stretches become a mark, which may only fill a whole field; doubled quotes give several.
-    marked = F.regexp_replace(F.regexp_replace(line, "\u0001", " "), '"[^"]*"', "\u0001")
+    marked = _marked(line)
     fields = F.length(marked) - F.length(F.replace(marked, F.lit(","), F.lit(""))) + 1
     full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     options = {k: str(v) for k, v in READ_OPTIONS.items() if k not in ("header", "multiLine", "nullValue", "emptyValue")}
     parsed = F.from_csv(line, F.lit(full.toDDL()), {**options, "columnNameOfCorruptRecord": CORRUPT})
     reason = (F.when(F.trim(line) == "", None)
               .when(line == ",".join(schema.fieldNames()), "repeated_header")
-              .when(marked.rlike('"|[^,\u0001]\u0001|\u0001[^,\u0001]'), "bad_quoting")
+              .when(bad_quoting(line), "bad_quoting")
               .when(fields != len(schema.fields), "ragged_row")
               .when(parsed[CORRUPT].isNotNull(), "unparseable_value"))
     return lines.withColumn("reason", reason).where("reason is not null")
