@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.lookup import bounded_broadcast
@@ -103,14 +103,14 @@ def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], igno
             .select(*source.columns, F.when(F.col("_stored").isNull(), "inserted").otherwise("updated").alias("change")))
 
 
-def delete_rows(spark: SparkSession, table: Table, ids: dict[str, DataFrame]) -> tuple[int, int]:
-    """Delete every row whose value in one of the given columns is listed; (deleted, kept) rows.
+def delete_rows(spark: SparkSession, table: Table, ids: dict[str, DataFrame], where: Column | None = None) -> tuple[int, int]:
+    """Delete every row whose value in one of the given columns is listed, or for which ``where`` is true; (deleted, kept) rows.
 
     ``ids`` maps a column of the table to a table with just that column. Nulls are never listed.
     Only partitions that hold such rows are rewritten, so deleting again leaves every file as it is.
     """
     table = table.stored()
-    marked = table_scan(spark, table).withColumn("_gone", F.lit(False))
+    marked = table_scan(spark, table).withColumn("_gone", F.lit(False) if where is None else F.coalesce(where, F.lit(False)))
     for column, listed in ids.items():
         listed = bounded_broadcast(listed.select(column).where(F.col(column).isNotNull()).distinct()).withColumn("_listed", F.lit(True))
         marked = marked.join(listed, column, "left").withColumn("_gone", F.col("_gone") | F.col("_listed").isNotNull()).drop("_listed")

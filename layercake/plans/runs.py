@@ -22,7 +22,7 @@ from layercake.operators import change_log
 from layercake.operators.history import VERSION, version_range
 from layercake.operators.merge import upsert_table
 from layercake.operators.transforms import sorted_preview
-from layercake.plans import accounts, bronze, erasure, gold, intake, loaded_days, order_files, replay, reports, silver
+from layercake.plans import accounts, bronze, erasure, gold, intake, loaded_days, order_files, replay, reports, silver, withdrawal
 from layercake.plans.warehouse import INGESTED_AT, PURCHASE_DATE, Warehouse
 from layercake.session import run_dir
 from layercake.sources.csv import malformed_lines
@@ -630,6 +630,16 @@ def orders_catchup_missed_days(spark, landing_dir, start: date = date(2017, 5, 1
     return rows.na.fill(0, ["bronze_rows", "silver_rows"])
 
 
+def withdraw_faulty_order_deliveries(spark, landing_dir, first: date = date(2018, 8, 1), last: date = date(2018, 8, 14)):
+    """Build bronze and silver orders and the fact, then withdraw the orders delivered in two weeks; what changed."""
+    wh = _wh(spark, "withdrawal")
+    land = Landing(spark, landing_dir)
+    silver.backfill_orders(spark, land.orders, wh, *ALL_DAYS)
+    _refresh(spark, land, wh, "items")
+    gold.upsert_fact(spark, wh)
+    return withdrawal.withdraw_deliveries(spark, wh, first, last)
+
+
 def gold_dimensions_incremental_refresh(spark, landing_dir, upto: datetime = datetime(2018, 9, 1, 1)):
     """Build both dimensions from the rows landed until ``upto``, then refresh them from all; the members changed."""
     wh = _wh(spark, "dimension-changes")

@@ -519,3 +519,15 @@ SELECT CAST(version AS INTEGER) AS version, status, count(*) AS n_accounts FROM
 RESTATEMENTS["orders_catchup_missed_days"] = ORDERS_CATCHUP_MISSED_DAYS
 RESTATEMENTS["gold_dimensions_incremental_refresh"] = GOLD_DIMENSIONS_INCREMENTAL_REFRESH
 RESTATEMENTS["account_history_trim"] = ACCOUNT_HISTORY_TRIM
+
+#: Orders whose silver row was delivered from 1 to 14 August 2018, before and after such rows are withdrawn.
+WITHDRAW_FAULTY_ORDER_DELIVERIES = STAR.rstrip() + """,
+sound AS (SELECT * FROM landed WHERE CAST(extracted_at AS DATE) NOT BETWEEN '2018-08-01' AND '2018-08-14'),
+""" + _SILVER_ORDERS.replace("silver_orders AS", "kept_orders AS").replace("FROM landed WHERE", "FROM sound WHERE") + """
+SELECT o.order_id, CASE WHEN k.order_id IS NULL THEN 'removed' ELSE 'restored' END AS change,
+       o.order_status AS old_status, k.order_status AS new_status, o.purchase_date AS old_date, k.purchase_date AS new_date,
+       CASE WHEN k.order_id IS NULL THEN (SELECT count(*) FROM fact f WHERE f.order_id = o.order_id) ELSE 0 END AS deleted_lines
+FROM silver_orders o LEFT JOIN kept_orders k ON o.order_id = k.order_id
+WHERE CAST(o.extracted_at AS DATE) BETWEEN '2018-08-01' AND '2018-08-14'"""
+
+RESTATEMENTS["withdraw_faulty_order_deliveries"] = WITHDRAW_FAULTY_ORDER_DELIVERIES
