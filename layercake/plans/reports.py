@@ -499,8 +499,8 @@ def bronze_silver_reconciliation(landed: DataFrame) -> DataFrame:
 def layer_readiness(landed: DataFrame, silver_orders: DataFrame, start=None, end=None) -> DataFrame:
     """Per bronze day: rows and valid order ids still missing from silver; ready when none.
 
-    A day without bronze rows does not appear, so a day never ingested cannot be told
-    from a day without orders; ``bronze_rows`` is reported beside the missing count.
+    A day without bronze rows does not appear; :mod:`layercake.plans.loaded_days` tells whether
+    it was loaded. ``bronze_rows`` is reported beside the missing count.
     """
     days = landed.where(F.col("purchase_date").isNotNull())
     if start is not None:
