@@ -47,8 +47,12 @@ def read_order_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_order_lines(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> dict[str, int]:
     """Append sound lines to bronze under their purchase date and the others to the quarantine; rows of each."""
-    rows = read_order_lines(lines)
     sound = F.col("reject_reason").isNull()
-    accepted = stamp_ingestion(rows.where(sound).withColumn(PURCHASE_DATE, F.to_date(TIMES[0])))
-    return {"accepted": guarded_write(accepted, lambda df: append_partitioned(df, wh.order_lines)),
-            "rejected": guarded_write(rows.where(~sound), lambda df: append_partitioned(df, wh.rejected_lines))}
+    # Kept while both tables are written, since reading a line costs far more than writing it.
+    rows = read_order_lines(lines).withColumn("line", F.when(~sound, F.col("line"))).persist()
+    try:
+        accepted = stamp_ingestion(rows.where(sound).withColumn(PURCHASE_DATE, F.to_date(TIMES[0])))
+        return {"accepted": guarded_write(accepted, lambda df: append_partitioned(df, wh.order_lines)),
+                "rejected": guarded_write(rows.where(~sound), lambda df: append_partitioned(df, wh.rejected_lines))}
+    finally:
+        rows.unpersist()

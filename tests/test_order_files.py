@@ -71,3 +71,18 @@ def test_lines_go_to_bronze_or_quarantine(spark, folder):
     row = table_scan(spark, wh.order_lines).first()
     assert (row.customer_id, row.order_status, row.order_purchase_timestamp) == ('a, "b"', "", datetime(2017, 5, 1, 10, 0, 0, 500000))
     assert sorted(map(tuple, table_scan(spark, wh.rejected_lines).collect())) == [("f", 1, "broken", "field_count"), ("f", 5, "broken", "field_count")]
+
+
+def test_every_line_is_read_once(spark, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        reads.add(1)
+        return line
+
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(["a,b,c,2018-01-01 10:00:00,,,,", "broken"] * 5)],
+                                  "source_file string, line_no long, line string").coalesce(1)
+    counts = order_files.ingest_order_lines(spark, lines.withColumn("line", counted("line")), Warehouse(folder))
+    assert counts == {"accepted": 5, "rejected": 5}
+    assert reads.value == 10
