@@ -76,11 +76,12 @@ def test_lines_go_to_bronze_or_quarantine(spark, folder):
 def test_every_line_is_read_once(spark, folder):
     reads = spark.sparkContext.accumulator(0)
 
-    @F.udf("string")
-    def counted(line):
+    def count(line):
         reads.add(1)
         return line
 
+    counted = F.udf(count, "string").asNondeterministic()  # else one pass may call it more than once
+
     lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(["a,b,c,2018-01-01 10:00:00,,,,", "broken"] * 5)],
                                   "source_file string, line_no long, line string").coalesce(1)
     counts = order_files.ingest_order_lines(spark, lines.withColumn("line", counted("line")), Warehouse(folder))
