@@ -61,11 +61,10 @@ def upsert_later_rows(batch: DataFrame, wh: Warehouse) -> dict:
     are equal (exact re-deliveries and corrected snapshots landing together).
     """
     spark = batch.sparkSession
-    src = latest_orders(land_orders(batch)).persist()
+    current = table_scan(spark, wh.silver_orders)
+    stored = current.select("order_id", F.struct(*_HEAD).alias("_stored"))
+    j = latest_orders(land_orders(batch)).withColumn("_new", F.struct(*_HEAD)).join(stored, "order_id", "left").persist()
     try:
-        current = table_scan(spark, wh.silver_orders)
-        stored = current.select("order_id", F.struct(*_HEAD).alias("_stored"))
-        j = src.withColumn("_new", F.struct(*_HEAD)).join(stored, "order_id", "left")
         later = j.where(F.col("_stored").isNull() | (F.col("_new") > F.col("_stored"))).drop("_new", "_stored")
         tied = j.where(F.col("_new") == F.col("_stored")).drop("_new", "_stored")
         if not tied.isEmpty():
@@ -78,7 +77,7 @@ def upsert_later_rows(batch: DataFrame, wh: Warehouse) -> dict:
             commit_orders(spark, wh, later)
         return apply_orders(spark, wh, later)
     finally:
-        src.unpersist()
+        j.unpersist()
 
 
 def start_silver_upsert(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, fmt: str = "parquet",

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layercake.operators.merge import (
@@ -134,3 +135,12 @@ def test_a_write_that_fails_midway_keeps_the_old_rows(spark, folder, job):
     assert _rows(table_scan(spark, table)) == [("a", "1"), ("b", "1")]
     overwrite_table(spark.createDataFrame([("c", "3")], schema), table)
     assert _rows(table_scan(spark, table)) == [("c", "3")]
+
+
+def test_keys_of_large_batches_stay_off_the_driver(spark, folder, monkeypatch):
+    table = Table(folder + "/t", T.StructType([T.StructField("k", T.LongType()), T.StructField("day", T.DateType())]), ("k",), "day")
+    rows = spark.range(150_000).select(F.col("id").alias("k"), F.lit("2018-01-01").cast("date").alias("day"))
+    upsert_table(spark, rows.where("k < 10"), table)
+    monkeypatch.setattr("layercake.operators.merge.F.broadcast", lambda df: pytest.fail("the keys were broadcast"))
+    assert upsert_table(spark, rows, table)["updated"] == 10
+    assert table_scan(spark, table).count() == 150_000
