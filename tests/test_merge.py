@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -144,3 +146,10 @@ def test_keys_of_large_batches_stay_off_the_driver(spark, folder, monkeypatch):
     monkeypatch.setattr("layercake.operators.merge.F.broadcast", lambda df: pytest.fail("the keys were broadcast"))
     assert upsert_table(spark, rows, table)["updated"] == 10
     assert table_scan(spark, table).count() == 150_000
+
+
+def test_tables_are_written_compactly(spark, folder):
+    table = Table(folder + "/t", T.StructType([T.StructField("k", T.LongType())]), ("k",))
+    upsert_table(spark, spark.range(5).toDF("k"), table)
+    file = next(Path(table.path).rglob("*.parquet"))
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
