@@ -39,7 +39,8 @@ from layercake.llm.storage import stored
 from layercake.llm.spans import SPACED, mix, portions, spans, windows
 from layercake.session import materialize
 
-FLUSH = 2_000_000  # n-grams gathered in a task before they are dealt out
+GATHERED = 500_000  # n-grams gathered in a task before they are dealt out, which needs several copies of them
+FLUSH = 2_000_000  # shared n-grams of two blocks that are counted in one step
 BLOCK = 2048  # sets of a large group that are compared with as many others in one step
 WIDTH = 2048  # n-grams per matrix in such a step
 WORDS = 8  # 64-bit words of parity bits that bound the difference of two sets
@@ -110,7 +111,7 @@ def prefix_sets(docs: DataFrame, text_col: str, n: int, share: Fraction) -> Data
             grams, sizes, keys = _sets(batch.column(0), n)
             new = np.array([s > 0 and k not in seen and not seen.add(k) for k, s in zip(keys.tolist(), sizes.tolist(), strict=True)], bool)
             held.append((grams[np.repeat(new, sizes)], np.repeat(keys[new], sizes[new]), np.repeat(sizes[new], sizes[new])))
-            if sum(len(x[0]) for x in held) >= FLUSH:
+            if sum(len(x[0]) for x in held) >= GATHERED:
                 yield flush()
         if held:
             yield flush()

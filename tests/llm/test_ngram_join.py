@@ -60,6 +60,7 @@ def test_links_within_groups_cut_into_blocks(spark, monkeypatch):
 def test_overlaps_of_rare_and_common_ngrams(monkeypatch):
     monkeypatch.setattr(ngram_join, "WIDTH", 4)
     monkeypatch.setattr(ngram_join, "FLUSH", 50)
+    monkeypatch.setattr(ngram_join, "GATHERED", 50)
     rnd = random.Random(5)
     sides = [[np.array(sorted({*rnd.sample(range(9), 5), *rnd.sample(range(10, 4000), 60)})) for _ in range(size)] for size in (90, 70)]
     assert ngram_join._overlaps(*sides).tolist() == [[len({*a} & {*b}) for b in sides[1]] for a in sides[0]]
