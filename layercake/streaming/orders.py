@@ -29,13 +29,15 @@ def start_bronze_ingest(spark: SparkSession, folder: str, wh: Warehouse, checkpo
     """Land order files from ``folder`` into bronze orders and the quarantine.
 
     Two queries share the source, each with its own checkpoint and a Parquet file sink,
-    so every row lands exactly once in one of the two tables even across restarts.
+    so every row lands exactly once in one of the two tables even across restarts. The rows of
+    a micro-batch are brought together by purchase date, so each date gets one file from it and
+    dates are written in parallel, however few files the batch was read from.
     """
     rows = land_orders(file_stream(spark, folder, landing.ORDERS, fmt, max_files_per_trigger))
     good = conform(rows.where(F.col(PURCHASE_DATE).isNotNull()), wh.bronze_orders)
     bad = rows.where(F.col(PURCHASE_DATE).isNull()).select(
         *landing.ORDERS.fieldNames(), F.lit("bad_purchase_time").alias("reject_reason"))
-    q1 = trigger_of(good.writeStream.format("parquet").partitionBy(PURCHASE_DATE)
+    q1 = trigger_of(good.repartition(PURCHASE_DATE).writeStream.format("parquet").partitionBy(PURCHASE_DATE)
                     .option("path", wh.bronze_orders.path)
                     .option("checkpointLocation", f"{checkpoint}/bronze"), trigger).start()
     q2 = trigger_of(bad.writeStream.format("parquet")

@@ -61,6 +61,16 @@ def test_bronze_ingest_and_silver_upsert_streams(spark, tmp_path):
     assert _sorted(table_scan(spark, wh.silver_orders), CMP) == _sorted(silver.latest_orders(landed), CMP)
 
 
+def test_bronze_stream_writes_one_file_per_date_of_a_batch(spark, tmp_path):
+    orders = orders_frame(spark, seed=17)
+    wh, src = Warehouse(str(tmp_path / "wh")), str(tmp_path / "csv")
+    write_csv(orders.repartition(4), src)
+    await_all(order_streams.start_bronze_ingest(spark, src, wh, str(tmp_path / "ck"), "csv", max_files_per_trigger=4))
+    files = (table_scan(spark, wh.bronze_orders).select("purchase_date", F.input_file_name().alias("file"))
+             .groupBy("purchase_date").agg(F.countDistinct("file").alias("n")))
+    assert {r["n"] for r in files.collect()} == {1}
+
+
 def test_hourly_counts_stream(spark, tmp_path):
     orders = orders_frame(spark, seed=13)
     src, out = str(tmp_path / "pq"), str(tmp_path / "out")
