@@ -113,6 +113,19 @@ def test_a_logged_version_is_applied_by_the_next_run(spark, folder, monkeypatch)
         [(1, "a", "inserted", 0), (1, "b", "updated", 1), (2, "b", "inserted", 1), (3, None, "inserted", 2)])
 
 
+def test_changed_rows_compute_their_source_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(k: int) -> int:
+        computed.add(1)
+        return k
+
+    source = spark.range(20).select(F.udf(seen, "long")("id").alias("k"), F.lit(1).alias("v"))
+    changed = changed_rows(spark.createDataFrame([(k, k % 2) for k in range(10)], "k long, v int"), source, ["k"])
+    assert {r["k"]: r["change"] for r in changed.collect()} == {k: "updated" if k < 10 else "inserted" for k in range(20) if k > 9 or k % 2 == 0}
+    assert computed.value == 20
+
+
 def test_changed_rows_compare_nulls_and_dates(spark):
     old = spark.createDataFrame([(1, None, 5), (2, "x", 5), (3, "x", 5), (4, "x", 5)], "k long, v string, d int")
     new = spark.createDataFrame([(1, None, 5), (2, None, 5), (3, "y", 4), (4, "x", 6), (5, None, 1)], "k long, v string, d int")
