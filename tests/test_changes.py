@@ -116,7 +116,7 @@ def test_a_logged_version_is_applied_by_the_next_run(spark, folder, monkeypatch)
 def test_changed_rows_compute_their_source_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
-    def seen(k: int) -> int:
+    def seen(k):
         computed.add(1)
         return k
 
