@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from layercake.llm import simple8b
 from layercake.llm.storage import new_file, opened, stored
-from layercake.llm.tokens import encoder
+from layercake.llm.tokens import texts_encoder
 
 MAGIC = int.from_bytes(b"TOKENS8B", "little")
 FLUSH = 1024 * simple8b.BLOCK  # ids held by a task before they are packed and written
@@ -93,13 +93,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, path, at, out = encoder(tokenizer), new_file(folder, ".ids"), 0, None
+        encode, path, at, out = texts_encoder(tokenizer), new_file(folder, ".ids"), 0, None
         for batch in batches:
             out, sizes = out or TokenFile(path), []
-            for text in batch.column(1):
-                ids = encode(text.as_py()) + end
-                out.add(ids)
-                sizes.append(len(ids) // 4)
+            for ids in encode(text.as_py() for text in batch.column(1)):
+                out.add(ids + end)
+                sizes.append(len(ids) // 4 + 1)
             ends = at + np.cumsum(np.array(sizes, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([path] * len(sizes), pa.string()), pa.array(np.full(len(sizes), TaskContext.get().partitionId(), np.int32)),

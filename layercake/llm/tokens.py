@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+from layercake.llm.trie_bpe import byte_of_char, text_encoder
+
 #: A word with the white space before it. Byte-pair tokenizers that split texts at white space
 #: never join a word with the space behind it, so a text's ids are those of these parts in turn.
 _PARTS = re.compile(r"[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
@@ -51,3 +53,25 @@ def encoder(path: str) -> Callable[[str | None], bytes]:
         return b"".join(found)
 
     return encode
+
+
+@lru_cache(2)
+def texts_encoder(path: str) -> Callable[[Iterable[str | None]], Iterable[bytes]]:
+    """A function from texts to the packed ids of each, like :func:`encoder` for one text.
+
+    With a byte-level model texts are split into its words first and only the library's model sees
+    new ones, which saves most of the cost of its splitter.
+    """
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(path).model
+    chars = {byte: char for char, byte in byte_of_char().items()}
+
+    def words(new: Iterable[bytes]) -> dict[bytes, bytes]:
+        return {word: array("I", [x.id for x in model.tokenize(word.decode("latin-1").translate(chars))]).tobytes() for word in new}
+
+    try:
+        return text_encoder(path, words, _KEPT)
+    except ValueError:
+        encode = encoder(path)
+        return lambda texts: map(encode, texts)

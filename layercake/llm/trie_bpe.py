@@ -141,13 +141,17 @@ def word_encoder(vocabulary: Vocabulary) -> Callable[[Iterable[bytes]], dict[byt
 
 
 @lru_cache(2)
-def text_encoder(path: str) -> Callable[[Iterable[str | None]], list[bytearray]]:
-    """A function from texts to the packed ids of each, for the tokenizer in ``path``."""
+def text_encoder(path: str, encode_words: Callable[[Iterable[bytes]], dict[bytes, bytes]] | None = None,
+                 kept: int = KEPT) -> Callable[[Iterable[str | None]], list[bytearray]]:
+    """A function from texts to the packed ids of each, for the tokenizer in ``path``.
+
+    ``encode_words`` may replace :func:`word_encoder`; ``kept`` words stay known from one portion to the next.
+    """
     import regex
     from tokenizers.pre_tokenizers import ByteLevel
 
     vocabulary = Vocabulary(path)
-    encode_words = word_encoder(vocabulary)
+    encode_words = encode_words or word_encoder(vocabulary)
     split, splitter = regex.compile(WORDS).findall, ByteLevel(add_prefix_space=False)
     special = re.compile("|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) or "(?!)")
     known: dict[str, bytes] = {}
@@ -164,8 +168,8 @@ def text_encoder(path: str) -> Callable[[Iterable[str | None]], list[bytearray]]
         new = {word.encode(): word for word in distinct.difference(known)}
         known.update((new[word], ids) for word, ids in encode_words(new).items())
         found = [b"".join(map(known.__getitem__, x)) for x in words]
-        if len(known) > KEPT:
-            known = {word: known[word] for word in distinct} if len(distinct) < KEPT else {}
+        if len(known) > kept:
+            known = {word: known[word] for word in distinct} if len(distinct) < kept else {}
         return found
 
     def pieces(text: str) -> Iterable[tuple[str, bytes]]:

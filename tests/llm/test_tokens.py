@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from layercake.llm import simple8b
 from layercake.llm.packing import best_fit, pack_documents
 from layercake.llm.token_files import read_token_files, write_token_files
-from layercake.llm.tokens import encoder
+from layercake.llm.tokens import encoder, texts_encoder
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -37,6 +38,23 @@ def test_ids_equal_those_of_the_whole_text(path):
         same.hypothesis.inner_test(text)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_texts_encoded_together_equal_single_ones(path):
+    texts = [*ODD, "x" * 300, "one, two", "one two", " one"]
+    assert list(map(bytes, texts_encoder(path)(texts))) == list(map(encoder(path), texts))
+
+
+def test_splitter_is_not_run_for_every_new_word(monkeypatch):
+    import tokenizers
+
+    model = tokenizers.Tokenizer.from_file(BYTES).model
+    expected = encoder(BYTES)("a plain text, 12 words")
+    monkeypatch.setattr(tokenizers, "Tokenizer", SimpleNamespace(from_file=lambda path: SimpleNamespace(model=model)))
+    texts_encoder.cache_clear()
+    assert list(map(bytes, texts_encoder(BYTES)(["a plain text, 12 words"]))) == [expected]
+    texts_encoder.cache_clear()
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 70000) | st.just(1), max_size=400), st.integers(1, 12))
 def test_simple8b_round_trip(values, times):
     values = np.array(values * times, np.uint64)
