@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from layercake.operators import change_log
+from layercake.operators.lookup import bounded_broadcast
 from layercake.operators.merge import delete_rows
 from layercake.plans.warehouse import Warehouse
 from layercake.session import materialize
@@ -21,8 +22,8 @@ def erase_persons(spark: SparkSession, persons: DataFrame, customers: DataFrame,
     too, or the next full load brings them back.
     """
     persons = materialize(persons.select("customer_unique_id").distinct())
-    ids = materialize(customers.join(persons, "customer_unique_id", "left_semi").select("customer_id").dropna().distinct())
-    placed = materialize(orders.join(ids, "customer_id", "left_semi").select("order_id").dropna().distinct())
+    ids = materialize(customers.join(bounded_broadcast(persons), "customer_unique_id", "left_semi").select("customer_id").dropna().distinct())
+    placed = materialize(orders.join(bounded_broadcast(ids), "customer_id", "left_semi").select("order_id").dropna().distinct())
     of_order, of_customer = {"order_id": placed}, {"customer_id": ids}
     of_person = {"customer_unique_id": persons}
 
