@@ -24,22 +24,26 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(values)
     if not n:
         return np.zeros(0, "<u8"), np.zeros(0, np.int64)
-    at = np.arange(n)
-    left = np.minimum(BLOCK - at % BLOCK, n - at)
+    left = np.resize(np.arange(BLOCK, 0, -1, dtype=np.int16), n)
+    left[n - 1 - (n - 1) % BLOCK :] = np.arange((n - 1) % BLOCK + 1, 0, -1)
     # Per value, the first selector that is wide enough; per run of 1, 2, 4, ... values, the greatest of theirs.
     need = np.zeros(n + COUNTS[0], np.uint8)
+    most = int(values.max())
+    short = values.astype(np.min_scalar_type(most))  # narrow numbers compare faster
     for width in WIDTHS[:13]:
-        need[:n] += values >> np.uint64(width) != 0
-    need[:n][values >> _BITS != 0] = ESCAPE
+        if most >> int(width):
+            need[:n] += short >= short.dtype.type(1 << int(width))
+    if most >> 60:
+        need[:n][values >> _BITS != 0] = ESCAPE
     runs = {1: need}
     while 2 * max(runs) <= COUNTS[0]:
         size, run = max(runs), runs[max(runs)]
         runs[2 * size] = np.maximum(run[:-size], run[size:])
-    best = np.full(n, ESCAPE, np.int8)
+    best = np.full(n, ESCAPE, np.uint8)
     for code in range(13, -1, -1):  # the fullest word that fits wins
         size = 1 << int(COUNTS[code]).bit_length() - 1
         rest = COUNTS[code] - size
-        best[(np.maximum(runs[size][:n], runs[size][rest : rest + n]) <= code) & (left >= COUNTS[code])] = code
+        np.putmask(best, (np.maximum(runs[size][:n], runs[size][rest : rest + n]) <= code) & (left >= COUNTS[code]), code)
     starts = np.arange(0, n, BLOCK)
     ends, now, chosen = np.minimum(starts + BLOCK, n), starts, []
     while len(now):

@@ -96,7 +96,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
         encode, path, at, out = texts_encoder(tokenizer), new_file(folder, ".ids"), 0, None
         for batch in batches:
             out, sizes = out or TokenFile(path), []
-            for ids in encode(text.as_py() for text in batch.column(1)):
+            for ids in encode(batch.column(1)):
                 out.add(ids + end)
                 sizes.append(len(ids) // 4 + 1)
             ends = at + np.cumsum(np.array(sizes, np.int64))

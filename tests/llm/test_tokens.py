@@ -55,6 +55,26 @@ def test_splitter_is_not_run_for_every_new_word(monkeypatch):
     texts_encoder.cache_clear()
 
 
+def test_lower_case_words_need_no_splitter_either(monkeypatch):
+    import tokenizers
+
+    whole = tokenizers.Tokenizer.from_file(WORDS)
+    expected = whole.encode("A plain text, it's ÉCOLE 12\nwords", add_special_tokens=False).ids
+    monkeypatch.setattr(tokenizers, "Tokenizer", SimpleNamespace(from_file=lambda path: SimpleNamespace(model=whole.model)))
+    texts_encoder.cache_clear()
+    assert [np.frombuffer(x, "<u4").tolist() for x in texts_encoder(WORDS)(["A plain text, it's ÉCOLE 12\nwords"])] == [expected]
+    texts_encoder.cache_clear()
+
+
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_plain_and_odd_texts_of_one_portion_equal_the_library(path):
+    from tokenizers import Tokenizer
+
+    texts = ["a\0b c", "\0", "x\xa0 y z", "x\u2003  y", "à la\x1c b", "plain words", "ΟΔΟΣ Σ", "e\u0301 e \u0301", " <|endoftext|> a", "", "\n\n \n b", "plain  words "] * 2
+    whole = Tokenizer.from_file(path)
+    assert [np.frombuffer(x, "<u4").tolist() for x in texts_encoder(path)(texts)] == [whole.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 70000) | st.just(1), max_size=400), st.integers(1, 12))
 def test_simple8b_round_trip(values, times):
     values = np.array(values * times, np.uint64)
