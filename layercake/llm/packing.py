@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake.llm.storage import stored
-from layercake.llm.tokens import encoder
+from layercake.llm.tokens import texts_encoder
 
 
 class Placement(NamedTuple):
@@ -107,11 +107,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     fields = ["id", "piece", "start", "length", "ids_crc32", "part", "nth"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen, part = encoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encode, seen, part = texts_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
-            for row, text in enumerate(batch.column(1)):
-                tokens = encode(text.as_py()) + end
+            for row, ids in enumerate(encode(batch.column(1))):
+                tokens = ids + end
                 for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
                     own = tokens[at : at + 4 * capacity]
                     length = len(own) // 4
