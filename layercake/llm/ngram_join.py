@@ -73,6 +73,16 @@ def set_keys(docs: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
     return ids.mapInArrow(keyed, f"id {ids.schema['id'].dataType.simpleString()}, n long, key long")
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, all lowest bytes first: small ones then compress to little more than that byte."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: pd.Series) -> np.ndarray:
+    """The numbers of several results of ``_planes``, one after another."""
+    return np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel() for x in planes)])
+
+
 def _pack(grams: np.ndarray, keys: np.ndarray, sizes: np.ndarray, bucket: np.ndarray, more: np.ndarray | None = None) -> pd.DataFrame:
     """Deal n-grams out to buckets: one row per bucket, in which each set's n-grams follow each other."""
     order = np.argsort(bucket.astype(np.uint16), kind="stable")
@@ -81,17 +91,16 @@ def _pack(grams: np.ndarray, keys: np.ndarray, sizes: np.ndarray, bucket: np.nda
     rows = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         heads = np.r_[a, np.flatnonzero(keys[a + 1 : b] != keys[a : b - 1]) + a + 1]
-        rows.append((int(bucket[a]), grams[a:b].tobytes(), keys[heads].tobytes(), sizes[heads].astype(np.int32).tobytes(),
-                     np.diff(np.r_[heads, b]).astype(np.int32).tobytes())
-                    + ((more[order][a:b].astype(np.int32).tobytes(),) if more is not None else ()))
+        rows.append((int(bucket[a]), grams[a:b].tobytes(), keys[heads].tobytes(), _planes(sizes[heads]), _planes(np.diff(np.r_[heads, b])))
+                    + ((_planes(more[order][a:b]),) if more is not None else ()))
     return pd.DataFrame(rows, columns=["bucket", "grams", "keys", "sizes", "counts"] + ["uses"] * (more is not None))
 
 
 def _unpack(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-grams, set keys and set sizes of packed rows, one entry per n-gram."""
-    joined = {c: np.frombuffer(b"".join(part[c]), t) for c, t in
-              (("grams", np.uint64), ("keys", np.int64), ("sizes", np.int32), ("counts", np.int32))}
-    return joined["grams"], np.repeat(joined["keys"], joined["counts"]), np.repeat(joined["sizes"], joined["counts"])
+    counts = _numbers(part["counts"])
+    return (np.frombuffer(b"".join(part["grams"]), np.uint64), np.repeat(np.frombuffer(b"".join(part["keys"]), np.int64), counts),
+            np.repeat(_numbers(part["sizes"]), counts))
 
 
 def prefix_sets(docs: DataFrame, text_col: str, n: int, share: Fraction) -> DataFrame:
@@ -133,7 +142,7 @@ def prefix_sets(docs: DataFrame, text_col: str, n: int, share: Fraction) -> Data
 
     def ordered(part: pd.DataFrame) -> pd.DataFrame:
         grams, keys, sizes = _unpack(part)
-        uses = np.frombuffer(b"".join(part["uses"]), np.int32)
+        uses = _numbers(part["uses"])
         order = np.lexsort((grams, uses, keys))
         grams, keys, sizes = grams[order], keys[order], sizes[order]
         cuts, rows = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)], []
@@ -162,9 +171,10 @@ def _suffices(overlap: F.Column, a: str, b: str, share: Fraction) -> F.Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
-    side = lambda x: sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(_suffices(F.size(F.array_intersect("grams_a", "grams_b")), "n_a", "n_b", share)).select("a", "b"))
+    ends = stored(pairs).select("a", "b", F.explode(F.array("a", "b")).alias("key"))  # once stored, few are known to be few, and no set is moved
+    return (ends.join(sets.select("key", "n", "grams"), "key").groupBy("a", "b").agg(F.collect_list(F.struct("n", "grams")).alias("x"))
+            .select("a", "b", F.col("x")[0].alias("x"), F.col("x")[1].alias("y"))
+            .where(_suffices(F.size(F.array_intersect("x.grams", "y.grams")), "x.n", "y.n", share)).select("a", "b"))
 
 
 def _could_link(x: str, y: str, share: Fraction) -> F.Column:
@@ -190,18 +200,20 @@ def linked_sets(sets: DataFrame, share: Fraction) -> DataFrame:
     entries = stored(sets.select(
         "key", "n", "parity", held.alias("held"), F.posexplode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("at", "gram"))
         .select("gram", F.struct("key", "n", "parity", (F.col("held") - F.col("at")).alias("rest"), (F.col("n") - F.col("held")).alias("alone")).alias("x")))
+    marked = entries.withColumn("label", F.col("x.key"))
     labels, found, turn = sets.select("key", F.col("key").alias("label")), 0, 0
     settled = sets.count() / 100
 
-    def joined(links: DataFrame) -> DataFrame:
-        """Labels after the groups at both ends of each link become one."""
+    def merged(links: DataFrame) -> DataFrame:
+        """The new label of each group that has a link to another."""
         ends = links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").select(F.col("la").alias("a"), F.col("lb").alias("b"))
-        lower = components(ends).toDF("label", "lower")
-        return stored(labels.join(lower, "label", "left").select("key", F.coalesce("lower", "label").alias("label")))
+        return components(ends).toDF("label", "lower")
+
+    def relabelled(rows: DataFrame, lower: DataFrame) -> DataFrame:
+        return rows.join(lower, "label", "left").withColumn("label", F.coalesce("lower", "label")).select(rows.columns)
 
     while True:
         hubs = 8 if turn else 1
-        marked = entries.join(labels.toDF("k", "label"), F.col("x.key") == F.col("k")).drop("k")
         lists = stored(
             marked.groupBy("gram", "label").agg(F.count("*").alias("c"), F.min_by("x", F.xxhash64("x.key", F.lit(turn), F.col("gram") % hubs)).alias("x"))
             .groupBy("gram").agg(F.sum("c").alias("all"), F.sum(F.col("c") * F.col("c")).alias("within"), F.count("*").alias("groups"),
@@ -210,7 +222,8 @@ def linked_sets(sets: DataFrame, share: Fraction) -> DataFrame:
         pending = lists.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0] or 0
         if not pending:
             return labels
-        others = marked.join(lists.select("gram", "hub"), "gram").where(F.col("label") != F.col("hub.label"))
+        entries = stored(marked.join(lists.select("gram", "hub"), "gram"))  # lists within one group stay so and can link nothing
+        others = entries.where(F.col("label") != F.col("hub.label"))
         if turn and found < settled:
             break
         near = (others.select("x", F.col("hub.x").alias("y")).where(_could_link("x", "y", share))
@@ -218,11 +231,12 @@ def linked_sets(sets: DataFrame, share: Fraction) -> DataFrame:
                 .withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("c"), "b"))).where(F.col("place") <= hubs))
         links = stored(_verified(near.select("a", "b"), sets, share))
         found, turn = links.count(), turn + 1
-        labels = joined(links)
-    pairs = (others.select("gram", "x", "label").join(marked.select("gram", F.col("x").alias("y"), F.col("label").alias("other")), "gram")
+        lower = merged(links)
+        labels, marked = stored(relabelled(labels, lower)), stored(relabelled(entries.drop("hub"), lower))
+    pairs = (others.select("gram", "x", "label").join(entries.select("gram", F.col("x").alias("y"), F.col("label").alias("other")), "gram")
              .where((F.col("label") != F.col("other")) & _could_link("x", "y", share))
              .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
-    return joined(_verified(pairs, sets, share))
+    return stored(relabelled(labels, merged(_verified(pairs, sets, share))))
 
 
 def _overlaps(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
@@ -307,7 +321,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     share = Fraction(similarity)
     rows = materialize(set_keys(docs, id_col, text_col, n))
-    sets = materialize(prefix_sets(docs, text_col, n, share))
+    sets = stored(prefix_sets(docs, text_col, n, share))
     labels = linked_sets(sets, share)
     copies = stored(rows.where("n > 0").groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
     grouped = copies.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))

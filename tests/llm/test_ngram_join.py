@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from layercake.llm import ngram_join
 from layercake.llm.ngram_join import near_copy_groups
@@ -68,3 +70,29 @@ def test_overlaps_of_rare_and_common_ngrams(monkeypatch):
 
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_lists_within_one_group_are_not_read_again(spark, monkeypatch):
+    kept, read = ngram_join.stored, []
+
+    def noted(df, *label):
+        found = kept(df, *label)
+        if "hub" in found.columns and "x" in found.columns:
+            read.append(found.select("x.key").distinct().count())
+        return found
+
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    run = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    pairs = [f"{run(f'p{pair}x')} {last}" for pair in range(20) for last in "ab"]  # linked in the first turn
+    halves = [f"{run('q')} {run('r')}", f"{run('r')} {run('s')}", f"{run('s')} {run('q')}"]  # never linked
+    docs = spark.createDataFrame([(text,) for text in pairs + halves], "text string")
+    sets = ngram_join.prefix_sets(docs, "text", 5, Fraction("0.75")).cache()
+    assert ngram_join.linked_sets(sets, Fraction("0.75")).select("label").distinct().count() == 23
+    assert read[0] > 40 and len(read) > 1 and max(read[1:]) <= 3
+
+
+def test_small_numbers_are_packed_to_compress_well():
+    numbers = np.random.default_rng(1).integers(0, 200, 10_000).astype(np.int32)
+    packed = ngram_join._planes(numbers)
+    assert ngram_join._numbers([packed, packed]).tolist() == [*numbers.tolist()] * 2
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 1.1 * len(numbers)
